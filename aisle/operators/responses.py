@@ -173,3 +173,46 @@ def w_bundles(pages: DataFrame, project: Callable[[Column], Sequence[Column]]) -
     b = F.col("bundle")
     projected = rows.select(*base, "bundle_pos", (~J.is_null(b)).alias("_has"), *project(b))
     return _pick_winners(projected, ["bundle_pos"], "_has")
+
+
+def status_gate(pages: DataFrame) -> DataFrame:
+    """One row per distinct landed response, accepted when its status is 200.
+
+    Body content is not judged here.  Copies are dropped with a grouped
+    aggregation (map-side combined) on narrow columns only.
+    """
+    narrow = pages.select("response_id", "feed", "run_id", "slug", "page", "attempt", "status")
+    one = narrow.groupBy("response_id").agg(
+        F.first(F.struct("feed", "run_id", "slug", "page", "attempt", "status")).alias("r")
+    )
+    return one.select("response_id", "r.*", F.coalesce(F.col("r.status") == 200, F.lit(False)).alias("accepted"))
+
+
+def validated_responses(pages: DataFrame) -> DataFrame:
+    """Every distinct landed response with ``accepted``, ``reason`` (null when
+    accepted) and ``recovered`` (its page has some accepted response).
+
+    Bodies are parsed before the shuffle and only narrow columns move; copies
+    of a response share its page, so one shuffle on the page key serves both
+    the copy removal and the per-page check.
+    """
+    v = with_validation(pages)
+    narrow = v.select(
+        "response_id", *PAGE_KEY, "slug", "attempt", "status", "accepted",
+        rejection_reason().alias("reason"),
+    )
+    page_w = Window.partitionBy(*PAGE_KEY)
+    copy_w = Window.partitionBy(*PAGE_KEY, "response_id").orderBy("attempt")
+    return (
+        narrow.withColumn("recovered", F.max("accepted").over(page_w))
+        .withColumn("_copy", F.row_number().over(copy_w))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
+    )
+
+
+def rejected_responses(pages: DataFrame) -> DataFrame:
+    """Rejected responses with the first failing check and whether the page recovered."""
+    v = validated_responses(pages).where(~F.col("accepted"))
+    return v.select("response_id", "feed", "run_id", "category_pos", "slug", "page", "attempt",
+                    "status", "reason", "recovered")
