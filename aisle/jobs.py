@@ -9,9 +9,12 @@ fresh folder under the session's shared work folder (see
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aisle.functions import json as J
 from aisle.operators import audit, flatten, history, listings, paging, records, responses
 from aisle.sources import tables as T
 
@@ -218,7 +221,14 @@ def redact_run_config(spark: SparkSession, root: str) -> DataFrame:
 # History and metrics -------------------------------------------------------------------
 
 def catalog_current_state(spark: SparkSession, root: str) -> DataFrame:
-    return history.current_state(_pages(spark, root), T.run_log(spark, root))
+    """Write the per-category targets that replaying completed runs leaves, and read them back."""
+    from aisle.plans.replay import write_current_state
+    from aisle.sinks.storage import work_folder
+
+    target = f"{work_folder(spark, 'current_state')}/targets"
+    state = write_current_state(_pages(spark, root), T.run_log(spark, root), target)
+    return state.select("feed", "category_pos", "slug", "page", "bundle_pos", "record_pos",
+                        "product_id", "name", "price", "source_run_id")
 
 
 def stale_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -255,3 +265,253 @@ def top_discounts_per_category(spark: SparkSession, root: str) -> DataFrame:
 
 def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return history.load_row_counts(_pages(spark, root))
+
+
+# Manifests -------------------------------------------------------------------------------
+
+def request_manifest(spark: SparkSession, root: str) -> DataFrame:
+    from aisle.sources.manifests import manifest_entries
+
+    return manifest_entries(T.manifest_files(spark, root))
+
+
+def first_n_categories(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
+    from aisle.sources.manifests import first_n_entries
+
+    return first_n_entries(T.manifest_files(spark, root), n)
+
+
+def slug_from_url(spark: SparkSession, root: str) -> DataFrame:
+    from aisle.sources.manifests import manifest_slugs
+
+    return manifest_slugs(T.manifest_files(spark, root))
+
+
+# Fetching ------------------------------------------------------------------------------------
+
+def land_responses(spark: SparkSession, root: str, transport=None, partitions: int = 8) -> DataFrame:
+    """Re-request every run's category listing and land the responses once.
+
+    The default transport is a standard-library HTTP client with a short
+    timeout; failures land as rows with a null status and the error text.
+    """
+    from aisle.sinks.storage import work_folder
+    from aisle.sources.fetch import fetch, http_transport, land, listing_requests
+
+    requests = listing_requests(_listings(spark, root))
+    fetched = fetch(requests, transport or http_transport(timeout=5.0), partitions=partitions)
+    return land(fetched.drop("headers", "payload"), work_folder(spark, "landed_listings"))
+
+
+# Loads, exports and audited runs ---------------------------------------------------------
+
+def _run_ids(pages: DataFrame, feed: str) -> list[int]:
+    """Landed runs of a feed by time; one entry per run reaches the driver."""
+    from aisle.operators.history import run_times
+
+    rows = run_times(pages.where(F.col("feed") == feed)).orderBy("run_time", "run_id").collect()
+    return [r["run_id"] for r in rows]
+
+
+def run_log_append(spark: SparkSession, root: str) -> DataFrame:
+    """Open the next run of every namespace in a copy of the run log.
+
+    The copy is created in shared storage from the given log; each namespace
+    gets a ``Started`` row under its next run id, one second after its latest
+    row, with its latest configuration (secrets masked).  Returns the log.
+    """
+    from aisle.sinks.storage import work_folder
+    from aisle.sinks.tables import append_run_log, read_run_log
+
+    path = f"{work_folder(spark, 'run_log')}/run_log"
+    given = T.run_log(spark, root)
+    append_run_log(spark, path, audit.redact_run_config(given))
+    stored = read_run_log(spark, path)
+    latest = stored.groupBy("namespace").agg(
+        F.max("run_id").alias("m"),
+        F.max_by("run_config", "run_timestamp").alias("run_config"),
+        F.max("run_timestamp").alias("ts"),
+    )
+    rows = latest.select(
+        (F.col("ts") + F.expr("INTERVAL 1 SECOND")).alias("run_timestamp"), "namespace",
+        (F.col("m") + 1).alias("run_id"), F.lit(audit.STARTED).alias("run_status"), "run_config",
+        F.lit("").alias("run_log"),
+    )
+    append_run_log(spark, path, rows)
+    return read_run_log(spark, path)
+
+
+def load_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Replace one table per feed W run and category with its products.
+
+    Each (run, slug) goes to table ``raw_<Name>Products`` in namespace
+    ``shop_w_run<run_id>``; records are staged once so each load reads only its
+    own slice.  Returns every loaded table read back.
+    """
+    from aisle.functions.names import table_name as tname
+    from aisle.sinks.storage import work_folder
+    from aisle.sinks.tables import load_overwrite as load
+
+    work = work_folder(spark, "load_overwrite")
+    recs = records.w_records(_pages(spark, root), lambda r: [
+        J.long_at(r, "$.Stockcode").alias("stockcode"),
+        J.string_at(r, "$.Name").alias("name"),
+    ])
+    staged_path = f"{work}/_staged"
+    recs.select("page", "bundle_pos", "record_pos", "stockcode", "name", "run_id", "slug").write.mode(
+        "overwrite").partitionBy("run_id", "slug").parquet(staged_path)
+    staged = spark.read.schema(
+        "page int, bundle_pos int, record_pos int, stockcode bigint, name string, run_id bigint, slug string"
+    ).parquet(staged_path)
+    targets = staged.select("run_id", "slug", tname(F.col("slug")).alias("table")).distinct().orderBy(
+        "run_id", "slug").collect()
+
+    def load_one(t):
+        part = staged.where((F.col("run_id") == t["run_id"]) & (F.col("slug") == t["slug"])).select(
+            "page", "bundle_pos", "record_pos", "stockcode", "name")
+        return load(part, f"shop_w_run{t['run_id']}", t["table"], f"{work}/tables")
+
+    # Every (run, slug) table is independent: the loads run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        loaded = list(pool.map(load_one, targets))
+    out = None
+    for part in loaded:
+        out = part if out is None else out.unionByName(part)
+    return out if out is not None else staged.select("page", "bundle_pos", "record_pos", "stockcode", "name")
+
+
+def load_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """Load every run of both feeds in time order into per-(feed, slug) targets."""
+    from aisle.operators.history import run_times
+    from aisle.plans.replay import replay_loads, stage_records
+    from aisle.sinks.storage import work_folder
+
+    pages = _pages(spark, root)
+    work = work_folder(spark, "load_per_category")
+    staged = stage_records(pages, f"{work}/_staged")
+    order = run_times(pages).orderBy("run_time", "feed", "run_id").collect()
+    loads = [(r["feed"], r["run_id"]) for r in order]
+    targets = replay_loads(staged, loads, f"{work}/targets")
+    return targets.select("feed", "slug", "source_run_id", "page", "bundle_pos", "record_pos", "product_id")
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    from aisle.plans.replay import price_history
+    from aisle.sinks.storage import work_folder
+
+    return price_history(_pages(spark, root), T.run_log(spark, root), work_folder(spark, "price_history"))
+
+
+def export_json_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """Export every feed W run's bundles, one ``products1_<slug>.json`` per slug and run."""
+    from aisle.plans.exports import export_run
+    from aisle.sinks.storage import work_folder
+
+    pages = _pages(spark, root)
+    work = work_folder(spark, "export")
+    out = None
+    for run_id in _run_ids(pages, "W"):
+        part = export_run(pages, run_id, f"{work}/run={run_id}")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def export_bundles_by_manifest(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
+    """Export, for every feed W run, the bundles of the categories at the head of the manifests."""
+    from aisle.plans.exports import export_by_manifest
+    from aisle.sinks.storage import work_folder
+
+    pages = _pages(spark, root)
+    manifests = T.manifest_files(spark, root)
+    work = work_folder(spark, "manifest_export")
+    out = None
+    for run_id in _run_ids(pages, "W"):
+        part = export_by_manifest(manifests, pages, run_id, f"{work}/run={run_id}", n)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _ingest_all(spark: SparkSession, root: str, feed: str, columns: dict[str, str]) -> DataFrame:
+    from aisle.plans.ingest import Warehouse, ingest_run, loaded_rows
+    from aisle.sinks.storage import work_folder
+
+    pages, lists = _pages(spark, root), _listings(spark, root)
+    warehouse = Warehouse(work_folder(spark, f"ingest_{feed}"))
+    receipts = warehouse.receipts
+    wrote = False
+    for run_id in _run_ids(pages, feed):
+        config = {"extract": {"feed": feed, "landed_run_id": run_id}, "load": {"load_method": "overwrite"}}
+        summary = ingest_run(spark, pages, lists, feed, run_id, warehouse, config=config)
+        if summary["tables"]:
+            loaded_rows(spark, warehouse, feed, summary["tables"], columns).write.mode("append").parquet(receipts)
+            wrote = True
+    if not wrote:
+        return None
+    return spark.read.parquet(receipts)
+
+
+def ingest_catalog_w(spark: SparkSession, root: str) -> DataFrame:
+    """Audited ingest of every landed feed W run, in time order; returns what each run loaded."""
+    out = _ingest_all(spark, root, "W", {"stockcode": "Stockcode", "name": "Name"})
+    cols = ["table_name", "run_id", "slug", "page", "bundle_pos", "record_pos", "stockcode", "name"]
+    if out is None:
+        return spark.createDataFrame([], "table_name string, run_id bigint, slug string, page int, "
+                                         "bundle_pos int, record_pos int, stockcode bigint, name string")
+    return out.select(*cols).withColumn("stockcode", F.col("stockcode").cast("bigint"))
+
+
+def ingest_catalog_c(spark: SparkSession, root: str) -> DataFrame:
+    """Audited ingest of every landed feed C run, in time order; returns what each run loaded."""
+    out = _ingest_all(spark, root, "C", {"product_id": "id", "name": "name", "price_now": "pricing.now"})
+    if out is None:
+        return spark.createDataFrame([], "table_name string, run_id bigint, slug string, page int, "
+                                         "record_pos int, product_id bigint, name string, price_now double")
+    return out.select("table_name", "run_id", "slug", "page", "record_pos",
+                      F.col("product_id").cast("bigint").alias("product_id"), "name",
+                      F.col("price_now").cast("double").alias("price_now"))
+
+
+def resume_stopped_run(spark: SparkSession, root: str) -> DataFrame:
+    """Page requests still needed by every run that has no Completed row.
+
+    Landed accepted pages are reused, not refetched; each resumed run gets a new
+    ``Started`` row in a copy of the run log in shared storage.
+    """
+    from aisle.sinks.storage import work_folder
+    from aisle.sinks.tables import append_run_log
+
+    log = T.run_log(spark, root)
+    runs = audit.unfinished_runs(log)
+    needed = paging.pages_to_resume(_listings(spark, root), _pages(spark, root), runs)
+    path = f"{work_folder(spark, 'resume')}/run_log"
+    append_run_log(spark, path, audit.redact_run_config(log))
+    restarted = log.join(
+        runs.select(F.when(F.col("feed") == "W", "shop_w").otherwise("shop_c").alias("namespace"), "run_id"),
+        ["namespace", "run_id"], "left_semi",
+    ).groupBy("namespace", "run_id").agg(
+        F.max("run_timestamp").alias("ts"), F.max_by("run_config", "run_timestamp").alias("run_config"))
+    append_run_log(spark, path, audit.redact_run_config(restarted.select(
+        (F.col("ts") + F.expr("INTERVAL 1 SECOND")).alias("run_timestamp"), "namespace", "run_id",
+        F.lit(audit.STARTED).alias("run_status"), "run_config", F.lit("").alias("run_log"))))
+    return needed
+
+
+def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
+    from aisle.sinks.storage import work_folder
+    from aisle.sources.tables import PAGE_RESPONSES, table_path
+    from aisle.streaming.pages import ingest_stream
+
+    return ingest_stream(spark, table_path(root, PAGE_RESPONSES), work_folder(spark, "stream_pages"))
+
+
+def stream_run_monitor(spark: SparkSession, root: str) -> DataFrame:
+    from aisle.sinks.storage import work_folder
+    from aisle.sources.tables import RUN_LOG, table_path
+    from aisle.streaming.runs import monitor_runs
+
+    work = work_folder(spark, "run_monitor")
+    return monitor_runs(spark, table_path(root, RUN_LOG), f"{work}/states", f"{work}/_checkpoint")
+
+
+def canonical_products_both_feeds(spark: SparkSession, root: str) -> DataFrame:
+    return records.canonical_both_feeds(_pages(spark, root), audit.completed_runs(T.run_log(spark, root)))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aisle.feeds import W
+from aisle.feeds import C, W
 from aisle.functions import json as J
 from aisle.functions import product as P
 from aisle.operators.responses import counted_records, w_bundles
@@ -14,13 +14,13 @@ from aisle.operators.responses import counted_records, w_bundles
 W_KEY = ["run_id", "category_pos", "page", "bundle_pos", "record_pos"]
 
 
-def _w(pages: DataFrame, project, page_columns=("slug",)) -> DataFrame:
+def w_records(pages: DataFrame, project, page_columns=("slug",)) -> DataFrame:
     return counted_records(pages, "W", project, page_columns=page_columns)
 
 
 def products_bundled(pages: DataFrame) -> DataFrame:
     """One row per feed W product inside the bundles of counted pages."""
-    out = _w(pages, lambda r: [
+    out = w_records(pages, lambda r: [
         J.long_at(r, "$.Stockcode").alias("stockcode"),
         J.string_at(r, "$.Name").alias("name"),
         J.string_at(r, "$.Brand").alias("brand"),
@@ -78,7 +78,7 @@ def bundles_raw(pages: DataFrame) -> DataFrame:
 
 
 def nan_to_null(pages: DataFrame) -> DataFrame:
-    out = _w(pages, lambda r: [
+    out = w_records(pages, lambda r: [
         J.long_at(r, "$.Stockcode").alias("stockcode"),
         J.string_at(r, "$.Name").alias("name"),
         P.nan_to_null(J.double_at(r, "$.InstorePrice")).alias("instore_price"),
@@ -89,29 +89,29 @@ def nan_to_null(pages: DataFrame) -> DataFrame:
 
 
 def product_id(pages: DataFrame) -> DataFrame:
-    return _w(pages, lambda r: [P.product_id(r).alias("id")], page_columns=()).select(*W_KEY, "id")
+    return w_records(pages, lambda r: [P.product_id(r).alias("id")], page_columns=()).select(*W_KEY, "id")
 
 
 def capitalize_brand(pages: DataFrame) -> DataFrame:
-    out = _w(pages, lambda r: [J.string_at(r, "$.Brand").alias("brand_raw")], page_columns=())
+    out = w_records(pages, lambda r: [J.string_at(r, "$.Brand").alias("brand_raw")], page_columns=())
     return out.select(*W_KEY, "brand_raw", P.capitalize_brand(F.col("brand_raw")).alias("brand"))
 
 
 def barcode_array(pages: DataFrame) -> DataFrame:
-    return _w(pages, lambda r: [P.barcode_array(r).alias("barcode")], page_columns=()).select(*W_KEY, "barcode")
+    return w_records(pages, lambda r: [P.barcode_array(r).alias("barcode")], page_columns=()).select(*W_KEY, "barcode")
 
 
 def cup_price(pages: DataFrame) -> DataFrame:
-    return _w(pages, lambda r: [P.cup_price(r).alias("cup_price")], page_columns=()).select(*W_KEY, "cup_price")
+    return w_records(pages, lambda r: [P.cup_price(r).alias("cup_price")], page_columns=()).select(*W_KEY, "cup_price")
 
 
 def remap_category(pages: DataFrame) -> DataFrame:
-    out = _w(pages, lambda r: [], page_columns=("slug",))
+    out = w_records(pages, lambda r: [], page_columns=("slug",))
     return out.select(*W_KEY, P.remap_category(F.col("slug")).alias("category_ids"))
 
 
 def first_image(pages: DataFrame) -> DataFrame:
-    return _w(pages, lambda r: [P.first_image(r).alias("image_path")], page_columns=()).select(*W_KEY, "image_path")
+    return w_records(pages, lambda r: [P.first_image(r).alias("image_path")], page_columns=()).select(*W_KEY, "image_path")
 
 
 def canonical_fields(r, slug_col="slug"):
@@ -138,10 +138,55 @@ CANONICAL_COLUMNS = [
 
 def canonical_product(pages: DataFrame) -> DataFrame:
     """Each raw feed W product mapped to the fixed 14-field canonical record."""
-    out = _w(pages, canonical_fields)
+    out = w_records(pages, canonical_fields)
     return out.select(
         *W_KEY, "id", F.lit(W.store).alias("store"), "name", "brand", "price", "org_price",
         P.remap_category(F.col("slug")).alias("category_ids"), "image_path", "cup_price",
         "unit", "package_size", "barcode", F.lit(True).alias("is_available"),
         F.array(*[F.lit(x) for x in P.LOCATIONS]).alias("locations"),
     )
+
+
+def canonical_tiles(pages: DataFrame) -> DataFrame:
+    """Feed C product tiles mapped onto the canonical product record."""
+    out = product_tiles(pages, lambda r: [
+        F.concat(F.lit("c"), J.string_at(r, "$.id")).alias("id"),
+        J.string_at(r, "$.name").alias("name"),
+        P.capitalize_brand(J.string_at(r, "$.brand")).alias("brand"),
+        P.nan_to_null(J.double_at(r, "$.pricing.now")).alias("price"),
+        F.when(J.double_at(r, "$.pricing.was") > 0, J.double_at(r, "$.pricing.was")).alias("org_price"),
+        J.string_at(r, "$.imageUris[0].uri").alias("image_path"),
+        F.lower(J.string_at(r, "$.pricing.comparable")).alias("cup_price"),
+        F.lower(J.string_at(r, "$.pricing.unit.ofMeasureUnits")).alias("unit"),
+        F.lower(J.string_at(r, "$.size")).alias("package_size"),
+        F.coalesce(J.bool_at(r, "$.availability"), F.lit(True)).alias("is_available"),
+    ])
+    return out.select(
+        "feed", "run_id", "slug", "id", F.lit(C.store).alias("store"), "name", "brand", "price", "org_price",
+        P.remap_category(F.col("slug")).alias("category_ids"), "image_path", "cup_price", "unit",
+        "package_size", F.array(F.lit(None).cast("string")).alias("barcode"), "is_available",
+        F.array(*[F.lit(x) for x in P.LOCATIONS]).alias("locations"),
+    )
+
+
+def canonical_both_feeds(pages: DataFrame, completed: DataFrame) -> DataFrame:
+    """Canonical products of both feeds from completed runs, for price comparison."""
+    w = w_records(pages, canonical_fields).select(
+        "feed", "run_id", "slug", "id", F.lit(W.store).alias("store"), "name", "brand", "price", "org_price",
+        P.remap_category(F.col("slug")).alias("category_ids"), "image_path", "cup_price", "unit",
+        "package_size", "barcode", F.lit(True).alias("is_available"),
+        F.array(*[F.lit(x) for x in P.LOCATIONS]).alias("locations"),
+    )
+    both = w.unionByName(canonical_tiles(pages))
+    return both.join(completed, ["feed", "run_id"], "left_semi")
+
+
+def table_report(pages: DataFrame, deny: tuple[str, ...]) -> DataFrame:
+    """Pages and product rows per raw table of feed W pages, after a deny list."""
+    from aisle.functions.names import table_name
+
+    recs = w_records(pages, lambda r: []).where(~F.col("slug").isin(*deny) & F.col("slug").isNotNull())
+    return recs.groupBy(table_name(F.col("slug")).alias("table_name")).agg(
+        F.count_distinct("category_pos", "page").alias("pages"),
+        F.count("*").alias("rows"),
+    )

@@ -101,7 +101,7 @@ def counted_page_facts(pages: DataFrame, facts: Callable[[Column], Sequence[Colu
     return agg.select(*PAGE_KEY, "w.*")
 
 
-def _pick_winners(projected: DataFrame, position: Sequence[str], has: str) -> DataFrame:
+def _pick_winners(projected: DataFrame, position: Sequence[str], has: str, keep_rank: bool = False) -> DataFrame:
     """Keep rows of the latest accepted response per page, one per copy position."""
     page_w = Window.partitionBy(*PAGE_KEY)
     winner = F.max(F.when(F.col("accepted"), _rank_struct())).over(page_w)
@@ -112,7 +112,7 @@ def _pick_winners(projected: DataFrame, position: Sequence[str], has: str) -> Da
     return (
         chosen.withColumn("_copy", F.row_number().over(copy_w))
         .where(F.col("_copy") == 1)
-        .drop("_win", "_copy", has, "attempt", "accepted")
+        .drop("_win", "_copy", has, "accepted", *([] if keep_rank else ["attempt"]))
     )
 
 
@@ -121,6 +121,7 @@ def counted_records(
     feed: str | None,
     project: Callable[[Column], Sequence[Column]],
     page_columns: Sequence[str] = ("slug",),
+    keep_rank: bool = False,
 ) -> DataFrame:
     """Records of counted pages, one row per record, with caller-chosen fields.
 
@@ -162,7 +163,7 @@ def counted_records(
         (~J.is_null(rec)).alias("_has_record"),
         *project(rec),
     )
-    return _pick_winners(projected, ["bundle_pos", "record_pos"], "_has_record")
+    return _pick_winners(projected, ["bundle_pos", "record_pos"], "_has_record", keep_rank)
 
 
 def w_bundles(pages: DataFrame, project: Callable[[Column], Sequence[Column]]) -> DataFrame:
