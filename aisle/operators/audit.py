@@ -159,3 +159,32 @@ def redact_run_config(log: DataFrame) -> DataFrame:
 
 def empty_run_log(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], RUN_LOG_SCHEMA)
+
+
+# DuckDB statements over the ``run_log`` table computing the same results.
+NEXT_RUN_ID_SQL = """
+SELECT namespace, CAST(max(run_id) + 1 AS BIGINT) AS next_run_id
+FROM run_log GROUP BY namespace
+"""
+
+AUDIT_RUN_SUMMARY_SQL = """
+SELECT namespace, run_id,
+       min(run_timestamp) FILTER (WHERE run_status = 'Started') AS started_at,
+       max(run_timestamp) FILTER (WHERE run_status IN ('Completed', 'Error')) AS ended_at,
+       coalesce(arg_max(run_status, epoch_us(run_timestamp) * 2 + CAST(run_status = 'Error' AS INTEGER))
+                FILTER (WHERE run_status IN ('Completed', 'Error')), 'Unfinished') AS final_status,
+       CAST(count(*) FILTER (WHERE run_status = 'Started') AS BIGINT) AS started_rows,
+       (epoch_us(max(run_timestamp) FILTER (WHERE run_status IN ('Completed', 'Error')))
+        - epoch_us(min(run_timestamp) FILTER (WHERE run_status = 'Started'))) / 1e6 AS duration_s
+FROM run_log GROUP BY namespace, run_id
+"""
+
+RUN_ID_CONFLICTS_SQL = """
+SELECT namespace, run_id,
+       CAST(count(*) FILTER (WHERE run_status = 'Started') AS BIGINT) AS started_rows,
+       min(run_timestamp) FILTER (WHERE run_status = 'Started') AS first_start,
+       max(run_timestamp) FILTER (WHERE run_status = 'Started') AS last_start,
+       CAST(count(*) FILTER (WHERE run_status IN ('Completed', 'Error')) AS BIGINT) AS closing_rows
+FROM run_log GROUP BY namespace, run_id
+HAVING count(*) FILTER (WHERE run_status = 'Started') >= 2
+"""

@@ -18,6 +18,7 @@ from aisle.functions.names import table_name
 from aisle.functions.product import capitalize_brand
 from aisle.operators.audit import completed_runs
 from aisle.operators.listings import deny_filter
+from aisle.operators.responses import COUNTED_RECORDS_SQL as _RECORDS_SQL
 from aisle.operators.responses import PAGE_KEY, counted_records
 
 RECORD_COLUMNS = ["feed", "run_id", "category_pos", "slug", "page", "bundle_pos", "record_pos"]
@@ -347,3 +348,36 @@ def listing_drift(listings: DataFrame) -> DataFrame:
     removed = prev.join(slugs, ["feed", "run_id", "slug"], "left_anti").withColumn("change", F.lit("removed"))
     cols = ["feed", "run_id", "prev_run_id", "slug", "change"]
     return added.select(*cols).unionByName(removed.select(*cols))
+
+
+# DuckDB statements over ``page_responses`` computing the same results.
+_TABLE_NAME_SQL = (
+    "'raw_' || replace(array_to_string(list_transform("
+    "regexp_extract_all(replace(slug, '-', ' '), '(\\p{L}+|\\P{L}+)'), "
+    "lambda x: CASE WHEN regexp_matches(x, '^\\p{L}') THEN upper(x[1]) || lower(x[2:]) ELSE x END), ''), ' ', '')"
+    " || 'Products'"
+)
+
+_PRODUCT_RECORDS_SQL = _RECORDS_SQL + """,
+products AS (
+  SELECT *, TRY_CAST(json_extract(rec, CASE feed WHEN 'W' THEN '$.Stockcode' ELSE '$.id' END) AS BIGINT) AS product_id
+  FROM records WHERE feed = 'W' OR json_extract_string(rec, '$._type') = 'PRODUCT')
+"""
+
+LOAD_ROW_COUNTS_SQL = _PRODUCT_RECORDS_SQL + f"""
+SELECT feed, run_id, {_TABLE_NAME_SQL} AS table_name,
+       CAST(count(DISTINCT CAST(category_pos AS VARCHAR) || '/' || CAST(page AS VARCHAR)) AS BIGINT) AS pages,
+       CAST(count(*) AS BIGINT) AS rows
+FROM products
+WHERE slug IS NOT NULL
+  AND NOT (feed = 'W' AND slug IN ('specials', 'front-of-store', 'mother-s-day'))
+  AND NOT (feed = 'C' AND slug IN ('dropped-locked', 'back-to-school'))
+GROUP BY ALL
+"""
+
+DUPLICATE_PRODUCTS_SQL = _PRODUCT_RECORDS_SQL + """
+SELECT feed, run_id, slug, product_id, CAST(count(*) AS BIGINT) AS occurrences,
+       list_sort(list_distinct(list(page))) AS pages
+FROM products WHERE product_id IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""

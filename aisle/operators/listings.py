@@ -67,3 +67,47 @@ def deny_filter(feed_col="feed", slug_col="slug"):
 def kept_categories(listings: DataFrame) -> DataFrame:
     """Listed categories minus the deny lists and null slugs."""
     return listed_categories(listings).where(deny_filter())
+
+
+# DuckDB statements over ``listing_responses`` computing the same results.
+_COUNTED_LISTINGS_SQL = """
+WITH l AS (SELECT DISTINCT listing_id, feed, run_id, attempt, fetched_at, status, body FROM listing_responses),
+c AS (
+  SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN
+              CASE feed WHEN 'W' THEN json_extract(body, '$.ListTopLevelPiesCategories.Categories')
+                        ELSE json_extract(body, '$.catalogGroupView') END END AS cats
+  FROM l),
+k AS (SELECT * FROM c WHERE json_type(cats) = 'ARRAY'
+      QUALIFY row_number() OVER (PARTITION BY feed, run_id ORDER BY attempt DESC, fetched_at DESC, listing_id DESC) = 1),
+e AS (SELECT feed, run_id, cats, unnest(range(CAST(json_array_length(cats) AS BIGINT))) AS pos FROM k),
+cat AS (
+  SELECT feed, run_id, CAST(pos AS INTEGER) AS category_pos, json_extract(cats, '$[' || pos || ']') AS el FROM e),
+named AS (
+  SELECT feed, run_id, category_pos,
+         json_extract_string(el, CASE feed WHEN 'W' THEN '$.UrlFriendlyName' ELSE '$.seoToken' END) AS slug,
+         json_extract_string(el, '$.NodeId') AS node_id,
+         json_extract_string(el, '$.Description') AS description,
+         json_extract_string(el, '$.name') AS name
+  FROM cat),
+kept AS (
+  SELECT * FROM named
+  WHERE slug IS NOT NULL
+    AND NOT (feed = 'W' AND slug IN ('specials', 'front-of-store', 'mother-s-day'))
+    AND NOT (feed = 'C' AND slug IN ('dropped-locked', 'back-to-school')))
+"""
+
+EXCLUDE_CATEGORIES_SQL = _COUNTED_LISTINGS_SQL + "SELECT feed, run_id, category_pos, slug FROM kept"
+
+CATEGORY_ORDINAL_SQL = _COUNTED_LISTINGS_SQL + """
+SELECT feed, run_id, category_pos, slug,
+       CAST(row_number() OVER (PARTITION BY feed, run_id ORDER BY category_pos) AS INTEGER) AS ordinal
+FROM kept
+"""
+
+W_CATEGORIES_SQL = _COUNTED_LISTINGS_SQL + """
+SELECT run_id, category_pos, node_id, slug, description FROM named WHERE feed = 'W'
+"""
+
+C_CATEGORIES_SQL = _COUNTED_LISTINGS_SQL + """
+SELECT run_id, category_pos, slug, name FROM named WHERE feed = 'C'
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aisle.feeds import C, W
 from aisle.functions import json as J
 from aisle.functions import product as P
-from aisle.operators.responses import counted_records, w_bundles
+from aisle.operators.responses import COUNTED_RECORDS_SQL, counted_records, w_bundles
 
 W_KEY = ["run_id", "category_pos", "page", "bundle_pos", "record_pos"]
 
@@ -190,3 +190,30 @@ def table_report(pages: DataFrame, deny: tuple[str, ...]) -> DataFrame:
         F.count_distinct("category_pos", "page").alias("pages"),
         F.count("*").alias("rows"),
     )
+
+
+# DuckDB statements over ``page_responses`` computing the same results.
+KEEP_PRODUCT_TILES_SQL = COUNTED_RECORDS_SQL + """
+SELECT run_id, category_pos, slug, page, record_pos,
+       TRY_CAST(json_extract(rec, '$.id') AS BIGINT) AS product_id,
+       json_extract_string(rec, '$.name') AS name, json_extract_string(rec, '$.brand') AS brand,
+       TRY_CAST(json_extract(rec, '$.pricing.now') AS DOUBLE) AS price_now
+FROM records WHERE feed = 'C' AND json_extract_string(rec, '$._type') = 'PRODUCT'
+"""
+
+NAN_TO_NULL_SQL = COUNTED_RECORDS_SQL + """
+SELECT run_id, category_pos, page, bundle_pos, record_pos,
+       TRY_CAST(json_extract(rec, '$.Stockcode') AS BIGINT) AS stockcode,
+       json_extract_string(rec, '$.Name') AS name,
+       CASE WHEN isnan(p) THEN NULL ELSE p END AS instore_price,
+       CASE WHEN isnan(w) THEN NULL ELSE w END AS instore_was_price,
+       json_extract_string(rec, '$.InstoreCupString') AS instore_cup_string
+FROM (SELECT *, TRY_CAST(json_extract(rec, '$.InstorePrice') AS DOUBLE) AS p,
+                TRY_CAST(json_extract(rec, '$.InstoreWasPrice') AS DOUBLE) AS w FROM records WHERE feed = 'W')
+"""
+
+FIRST_IMAGE_SQL = COUNTED_RECORDS_SQL + """
+SELECT run_id, category_pos, page, bundle_pos, record_pos,
+       json_extract_string(rec, '$.DetailsImagePaths[0]') AS image_path
+FROM records WHERE feed = 'W'
+"""

@@ -217,3 +217,75 @@ def rejected_responses(pages: DataFrame) -> DataFrame:
     v = validated_responses(pages).where(~F.col("accepted"))
     return v.select("response_id", "feed", "run_id", "category_pos", "slug", "page", "attempt",
                     "status", "reason", "recovered")
+
+
+# DuckDB statements over ``page_responses`` computing the same results.
+VALIDATED_PAGES_SQL = """
+WITH pr AS (SELECT DISTINCT * FROM page_responses),
+v AS (
+  SELECT *,
+         status = 200 AND json_valid(body) AS parses,
+         CASE WHEN status = 200 AND json_valid(body) THEN
+           json_extract(body, CASE feed WHEN 'W' THEN '$.Bundles' ELSE '$.pageProps.searchResults.results' END)
+         END AS recs
+  FROM pr),
+val AS (SELECT *, coalesce(json_type(recs) = 'ARRAY', false) AS accepted FROM v)
+"""
+
+COUNTED_RECORDS_SQL = VALIDATED_PAGES_SQL + """,
+acc AS (SELECT * FROM val WHERE accepted
+        QUALIFY row_number() OVER (PARTITION BY feed, run_id, category_pos, page
+                                   ORDER BY attempt DESC, fetched_at DESC, response_id DESC) = 1),
+wb AS (SELECT *, unnest(range(CAST(len(json_extract(recs, '$[*]')) AS BIGINT))) AS bpos,
+              unnest(json_extract(recs, '$[*]')) AS bundle
+       FROM acc WHERE feed = 'W'),
+wp AS (SELECT *, json_extract(bundle, '$.Products[*]') AS prods FROM wb),
+wr AS (SELECT feed, run_id, category_pos, slug, page, fetched_at, response_id,
+              CAST(bpos AS INTEGER) AS bundle_pos,
+              unnest(range(CAST(coalesce(len(prods), 0) AS BIGINT))) AS rpos, unnest(prods) AS rec
+       FROM wp),
+cr AS (SELECT feed, run_id, category_pos, slug, page, fetched_at, response_id, CAST(NULL AS INTEGER) AS bundle_pos,
+              unnest(range(CAST(len(json_extract(recs, '$[*]')) AS BIGINT))) AS rpos,
+              unnest(json_extract(recs, '$[*]')) AS rec
+       FROM acc WHERE feed = 'C'),
+records AS (
+  SELECT feed, run_id, category_pos, slug, page, fetched_at, response_id, bundle_pos,
+         CAST(rpos AS INTEGER) AS record_pos, rec
+  FROM (SELECT * FROM wr UNION ALL SELECT * FROM cr)
+  WHERE rec IS NOT NULL AND json_type(rec) <> 'NULL')
+"""
+
+STATUS_GATE_SQL = """
+SELECT DISTINCT response_id, feed, run_id, slug, page, attempt, status, coalesce(status = 200, false) AS accepted
+FROM page_responses
+"""
+
+REJECTED_RESPONSES_SQL = VALIDATED_PAGES_SQL + """,
+pages AS (SELECT feed, run_id, category_pos, page, bool_or(accepted) AS recovered FROM val GROUP BY ALL)
+SELECT response_id, val.feed, val.run_id, val.category_pos, slug, val.page, attempt, status,
+       CASE WHEN status IS NULL THEN 'transport'
+            WHEN status <> 200 THEN 'http'
+            WHEN NOT coalesce(parses, false) OR NOT regexp_matches(body, '^\\s*\\{') THEN 'bad_body'
+            ELSE 'no_records' END AS reason,
+       recovered
+FROM val JOIN pages USING (feed, run_id, category_pos, page)
+WHERE NOT accepted
+"""
+
+RETRY_OUTCOMES_SQL = VALIDATED_PAGES_SQL + """,
+pages AS (
+  SELECT feed, run_id, category_pos, page,
+         bool_or(attempt = 1) AND NOT bool_or(attempt = 1 AND accepted) AS first_failed,
+         bool_or(attempt > 1 AND accepted) AS later_ok,
+         bool_or(accepted) AS any_ok,
+         count(*) FILTER (WHERE status = 500) AS s500, count(*) FILTER (WHERE status = 429) AS s429,
+         count(*) FILTER (WHERE status = 403) AS s403, count(*) FILTER (WHERE status IS NULL) AS snull
+  FROM val GROUP BY ALL)
+SELECT feed, run_id, CAST(count(*) AS BIGINT) AS pages,
+       CAST(count(*) FILTER (WHERE first_failed) AS BIGINT) AS first_failed_pages,
+       CAST(count(*) FILTER (WHERE first_failed AND later_ok) AS BIGINT) AS recovered_pages,
+       CAST(count(*) FILTER (WHERE NOT any_ok) AS BIGINT) AS lost_pages,
+       CAST(sum(s500) AS BIGINT) AS status_500, CAST(sum(s429) AS BIGINT) AS status_429,
+       CAST(sum(s403) AS BIGINT) AS status_403, CAST(sum(snull) AS BIGINT) AS transport_errors
+FROM pages GROUP BY ALL
+"""
