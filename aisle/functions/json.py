@@ -45,18 +45,35 @@ def _mark_non_finite(body: Column) -> Column:
     )
 
 
+# Strict JSON, as Python's json module reads it (bare NaN/Infinity are
+# rewritten before parsing, so non-numeric numbers need not be allowed here).
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowComments": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+    "allowUnquotedControlChars": "false",
+    "mode": "PERMISSIVE",
+}
+
+
 def parse_json(body: Column) -> Column:
     """Parse JSON text to VARIANT; null when it is not valid JSON.
 
-    Bare NaN / Infinity / -Infinity are accepted as numbers.  Raw control
-    characters are never valid JSON, so bodies holding the placeholder
-    characters are parsed as they are (and fail).
+    Bare NaN / Infinity / -Infinity are accepted as numbers.  The rewrite runs
+    only on bodies where such a token follows ``:``, ``[`` or ``,`` (a cheap
+    substring test comes first).  Raw control characters are never valid
+    JSON, so bodies holding the placeholder characters are parsed as they are.
     """
-    needs_mark = F.regexp_like(body, F.lit("NaN|Infinity")) & ~F.regexp_like(
-        body, F.lit("[\u0001\u0002]")
+    maybe = F.contains(body, F.lit("NaN")) | F.contains(body, F.lit("Infinity"))
+    needs_mark = (
+        maybe
+        & F.regexp_like(body, F.lit(r"[:\[,]\s*-?(?:NaN|Infinity)"))
+        & ~F.regexp_like(body, F.lit("[\u0001\u0002]"))
     )
     text = F.when(needs_mark, _mark_non_finite(body)).otherwise(body)
-    return F.try_parse_json(text)
+    return F.from_json(text, "variant", _STRICT)
 
 
 def is_json_object_text(body: Column) -> Column:

@@ -20,7 +20,7 @@ from aisle.sources import tables as T
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    return T.page_responses(spark, root)
+    return T.spread_small_input(T.page_responses(spark, root))
 
 
 def _listings(spark: SparkSession, root: str) -> DataFrame:

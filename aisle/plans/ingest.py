@@ -33,7 +33,7 @@ from aisle.feeds import FEEDS, Feed
 from aisle.functions import json as J
 from aisle.functions.names import category_name, shorten_name, table_name
 from aisle.operators.audit import ERROR, COMPLETED, STARTED, next_run_id
-from aisle.operators.flatten import infer_column_types, leaves
+from aisle.operators.flatten import infer_column_types, with_leaves
 from aisle.operators.listings import counted_listings, deny_filter, kept_categories
 from aisle.operators.paging import strict_page_check
 from aisle.operators.responses import counted_records, rejected_responses
@@ -210,23 +210,25 @@ def _load_run(spark, run_pages, run_listings, feed, run_id, warehouse, strict, p
         if not check or not check[0]["ok"]:
             raise LoadError(f"strict mode: run {run_id} of feed {feed.code} misses planned pages")
     write_quarantine(rejected_responses(run_pages), warehouse.quarantine)
+    log.info("quarantined rejected responses of run %s", run_id)
 
     def project(rec):
         keep = F.lit(True) if feed.code == "W" else (J.string_at(rec, "$._type") == "PRODUCT")
         return [keep.alias("_keep"), rec.alias("rec")]
 
-    recs = counted_records(run_pages, feed.code, project).where(F.col("_keep") & deny_filter())
+    recs = with_leaves(counted_records(run_pages, feed.code, project).where(F.col("_keep") & deny_filter()))
     staged_path = warehouse.staging(feed.namespace, run_id)
-    recs.select(*LINEAGE, "category_pos", table_name(F.col("slug")).alias("table_name"), "rec").write.mode(
+    recs.select(*LINEAGE, "category_pos", table_name(F.col("slug")).alias("table_name"), "leaves").write.mode(
         "overwrite").partitionBy("table_name").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
+    log.info("staged the counted records of run %s", run_id)
 
     kept = kept_categories(run_listings).select("category_pos", category_name(F.col("slug")).alias("name"))
     present = staged.select("category_pos").distinct()
     for row in kept.join(present, "category_pos", "left_anti").collect():
         log.info("%s df is empty", row["name"])
 
-    leaf_rows = staged.select("table_name", F.explode(leaves(F.col("rec"))).alias("l")).select(
+    leaf_rows = staged.select("table_name", F.explode("leaves").alias("l")).select(
         "table_name", F.col("l.path").alias("path"), F.col("l.value").alias("value"))
     types = infer_column_types(leaf_rows, ["table_name"]).collect()
     by_table: dict[str, list[tuple[str, str]]] = {}
@@ -235,14 +237,14 @@ def _load_run(spark, run_pages, run_listings, feed, run_id, warehouse, strict, p
     pairs = [(r["slug"], r["table_name"]) for r in staged.select("slug", "table_name").distinct().collect()]
     names = _check_table_names(pairs)
     plans = {t: column_plan(paths, shorten=feed.code == "W") for t, paths in by_table.items()}
+    log.info("typed the columns of %d tables", len(plans))
 
     counts = {r["table_name"]: r["count"] for r in staged.groupBy("table_name").count().collect()}
 
     def write_table(slug: str) -> tuple[str, str]:
         table = names[slug]
         part = staged.where(F.col("table_name") == table)
-        flat = part.select(F.map_from_entries(F.transform(
-            leaves(F.col("rec")), lambda e: F.struct(e["path"], e["value"]))).alias("m"), *LINEAGE)
+        flat = part.select(F.map_from_entries("leaves").alias("m"), *LINEAGE)
         cols = [F.col(c) for c in LINEAGE] + [
             _typed(F.col("m")[path], spark_type).alias(name) for path, spark_type, name in plans.get(table, [])
         ]
