@@ -431,23 +431,26 @@ def export_bundles_by_manifest(spark: SparkSession, root: str, n: int = 1) -> Da
     return out
 
 
-def _ingest_all(spark: SparkSession, root: str, feed: str, columns: dict[str, str]) -> DataFrame:
-    from aisle.plans.ingest import Warehouse, ingest_run, loaded_rows
+def _ingest_all(spark: SparkSession, root: str, feed: str, columns: dict[str, str]) -> DataFrame | None:
+    from aisle.plans.ingest import Warehouse, ingest_runs, loaded_rows
     from aisle.sinks.storage import work_folder
 
     pages, lists = _pages(spark, root), _listings(spark, root)
     warehouse = Warehouse(work_folder(spark, f"ingest_{feed}"))
-    receipts = warehouse.receipts
-    wrote = False
-    for run_id in _run_ids(pages, feed):
-        config = {"extract": {"feed": feed, "landed_run_id": run_id}, "load": {"load_method": "overwrite"}}
-        summary = ingest_run(spark, pages, lists, feed, run_id, warehouse, config=config)
+    run_ids = _run_ids(pages, feed)
+    configs = {r: {"extract": {"feed": feed, "landed_run_id": r}, "load": {"load_method": "overwrite"}}
+               for r in run_ids}
+    wrote = []
+
+    def keep_receipt(summary):
+        # Later runs replace tables, so each run's loaded rows are recorded right away.
         if summary["tables"]:
-            loaded_rows(spark, warehouse, feed, summary["tables"], columns).write.mode("append").parquet(receipts)
-            wrote = True
-    if not wrote:
-        return None
-    return spark.read.parquet(receipts)
+            loaded_rows(spark, warehouse, feed, summary["tables"], columns).write.mode("append").parquet(
+                warehouse.receipts)
+            wrote.append(summary["run_id"])
+
+    ingest_runs(spark, pages, lists, feed, run_ids, warehouse, configs=configs, after_run=keep_receipt)
+    return spark.read.parquet(warehouse.receipts) if wrote else None
 
 
 def ingest_catalog_w(spark: SparkSession, root: str) -> DataFrame:

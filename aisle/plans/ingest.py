@@ -33,7 +33,7 @@ from aisle.feeds import FEEDS, Feed
 from aisle.functions import json as J
 from aisle.functions.names import category_name, shorten_name, table_name
 from aisle.operators.audit import ERROR, COMPLETED, STARTED, next_run_id
-from aisle.operators.flatten import infer_column_types, with_leaves
+from aisle.operators.flatten import infer_column_types, leaves
 from aisle.operators.listings import counted_listings, deny_filter, kept_categories
 from aisle.operators.paging import strict_page_check
 from aisle.operators.responses import counted_records, rejected_responses
@@ -162,38 +162,112 @@ def _check_table_names(pairs: list[tuple[str, str]]) -> dict[str, str]:
     return dict(pairs)
 
 
-def ingest_run(
-    spark: SparkSession,
-    pages: DataFrame,
-    listings: DataFrame,
-    feed_code: str,
-    run_id: int,
-    warehouse: Warehouse,
-    config: dict | None = None,
-    strict: bool = False,
-    clock=None,
-    parallel_loads: int = 8,
-) -> dict:
-    """Ingest one landed run; returns a summary with the audit id and tables."""
-    feed: Feed = FEEDS[feed_code]
-    clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    config = config or {}
+@dataclass
+class StagedRuns:
+    """Records of one or more runs of a feed, staged once, with their plans.
+
+    ``tables[run]`` maps slug to table name; ``columns[(run, table)]`` lists
+    (path, type, column name); ``rows[(run, table)]`` counts records;
+    ``empty[run]`` names kept categories without records; ``listed`` holds
+    the runs with an accepted category listing.
+    """
+
+    path: str
+    tables: dict
+    columns: dict
+    rows: dict
+    empty: dict
+    listed: set
+
+
+def stage_runs(spark: SparkSession, pages: DataFrame, listings: DataFrame, feed: Feed, run_ids: list[int],
+               warehouse: Warehouse) -> StagedRuns:
+    """Parse, quarantine and stage the given runs of a feed in one pass each.
+
+    Bodies are parsed once: counted records of kept categories are written with
+    their leaf paths, partitioned by (run, table), and rejected responses go to
+    the quarantine table.  Column types, table names, row counts and empty
+    categories of every run are then read from the staged table.
+    """
+    runs = spark.createDataFrame([(r,) for r in run_ids], "run_id bigint")
+    run_pages = pages.where(F.col("feed") == feed.code).join(runs, "run_id", "left_semi")
+    run_listings = listings.where(F.col("feed") == feed.code).join(runs, "run_id", "left_semi")
+    write_quarantine(rejected_responses(run_pages), warehouse.quarantine)
+
+    def project(rec):
+        keep = F.lit(True) if feed.code == "W" else (J.string_at(rec, "$._type") == "PRODUCT")
+        return [keep.alias("_keep"), leaves(rec).alias("leaves")]
+
+    recs = counted_records(run_pages, feed.code, project).where(F.col("_keep") & deny_filter())
+    path = f"{warehouse.root}/_staging/{feed.namespace}"
+    (
+        recs.select(*LINEAGE, "category_pos", table_name(F.col("slug")).alias("table_name"), "leaves")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id", "table_name").parquet(path)
+    )
+    staged = spark.read.parquet(path).join(runs, "run_id", "left_semi")
+
+    leaf_rows = staged.select("run_id", "table_name", F.explode("leaves").alias("l")).select(
+        "run_id", "table_name", F.col("l.path").alias("path"), F.col("l.value").alias("value"))
+    paths: dict = {}
+    for r in infer_column_types(leaf_rows, ["run_id", "table_name"]).collect():
+        paths.setdefault((r["run_id"], r["table_name"]), []).append((r["path"], r["spark_type"]))
+    tables: dict = {}
+    rows: dict = {}
+    for r in staged.groupBy("run_id", "slug", "table_name").count().collect():
+        tables.setdefault(r["run_id"], []).append((r["slug"], r["table_name"]))
+        rows[(r["run_id"], r["table_name"])] = rows.get((r["run_id"], r["table_name"]), 0) + r["count"]
+    kept = kept_categories(run_listings).select(
+        "run_id", "category_pos", category_name(F.col("slug")).alias("name"))
+    empty: dict = {}
+    for r in kept.join(staged.select("run_id", "category_pos").distinct(), ["run_id", "category_pos"],
+                       "left_anti").collect():
+        empty.setdefault(r["run_id"], []).append(r["name"])
+    listed = {r["run_id"] for r in counted_listings(run_listings).select("run_id").collect()}
+    return StagedRuns(path, tables, paths, rows, empty, listed)
+
+
+def _write_run(spark, staged: StagedRuns, feed: Feed, run_id: int, warehouse: Warehouse,
+               parallel_loads: int) -> dict:
+    names = _check_table_names(staged.tables.get(run_id, []))
+    plans = {t: column_plan(staged.columns.get((run_id, t), []), shorten=feed.code == "W") for t in names.values()}
+    for name in sorted(staged.empty.get(run_id, [])):
+        log.info("%s df is empty", name)
+    source = spark.read.parquet(staged.path)
+
+    def write_table(slug: str) -> tuple[str, str]:
+        table = names[slug]
+        part = source.where((F.col("run_id") == run_id) & (F.col("table_name") == table))
+        flat = part.select(F.map_from_entries("leaves").alias("m"), *LINEAGE)
+        cols = [F.col(c) for c in LINEAGE] + [
+            _typed(F.col("m")[path], spark_type).alias(name) for path, spark_type, name in plans[table]
+        ]
+        load_overwrite(flat.select(*cols), feed.namespace, table, warehouse.tables)
+        return slug, table
+
+    # Category tables are independent: their writes run as concurrent Spark jobs.
+    written = {}
+    if names:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_loads, len(names)))) as pool:
+            for slug, table in pool.map(write_table, sorted(names)):
+                written[table] = slug
+                log.info("loaded %d rows of category %s into %s.%s",
+                         staged.rows.get((run_id, table), 0), slug, feed.namespace, table)
+    return written
+
+
+def _audited(spark, feed: Feed, run_id: int, warehouse: Warehouse, config: dict, clock, body) -> dict:
+    """Run ``body()`` between a Started row and a Completed or Error row."""
     audit = read_run_log(spark, warehouse.audit_log)
     audit_id = next_run_id(audit, [feed.namespace]).collect()[0]["next_run_id"]
     append_run_log(spark, warehouse.audit_log,
                    _audit_row(spark, feed.namespace, audit_id, STARTED, config, "", clock()))
-    run_pages = pages.where((F.col("feed") == feed.code) & (F.col("run_id") == run_id))
-    run_listings = listings.where((F.col("feed") == feed.code) & (F.col("run_id") == run_id))
     summary = {"audit_run_id": audit_id, "feed": feed.code, "run_id": run_id, "tables": {}, "status": None}
     with _Capture() as capture:
         try:
-            if not counted_listings(run_listings).limit(1).collect():
-                log.error("run %s of feed %s has no accepted category listing; nothing loads", run_id, feed.code)
-                summary["status"] = ERROR
-            else:
-                summary["tables"] = _load_run(spark, run_pages, run_listings, feed, run_id, warehouse, strict,
-                                              parallel_loads)
-                summary["status"] = COMPLETED
+            tables = body()
+            summary["tables"] = tables or {}
+            summary["status"] = ERROR if tables is None else COMPLETED
         except Exception as exc:
             log.error("run failed: %s", exc)
             append_run_log(spark, warehouse.audit_log,
@@ -204,61 +278,76 @@ def ingest_run(
     return summary
 
 
-def _load_run(spark, run_pages, run_listings, feed, run_id, warehouse, strict, parallel_loads) -> dict:
-    if strict:
-        check = strict_page_check(run_listings, run_pages).collect()
-        if not check or not check[0]["ok"]:
-            raise LoadError(f"strict mode: run {run_id} of feed {feed.code} misses planned pages")
-    write_quarantine(rejected_responses(run_pages), warehouse.quarantine)
-    log.info("quarantined rejected responses of run %s", run_id)
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
-    def project(rec):
-        keep = F.lit(True) if feed.code == "W" else (J.string_at(rec, "$._type") == "PRODUCT")
-        return [keep.alias("_keep"), rec.alias("rec")]
-
-    recs = with_leaves(counted_records(run_pages, feed.code, project).where(F.col("_keep") & deny_filter()))
-    staged_path = warehouse.staging(feed.namespace, run_id)
-    recs.select(*LINEAGE, "category_pos", table_name(F.col("slug")).alias("table_name"), "leaves").write.mode(
-        "overwrite").partitionBy("table_name").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    log.info("staged the counted records of run %s", run_id)
-
-    kept = kept_categories(run_listings).select("category_pos", category_name(F.col("slug")).alias("name"))
-    present = staged.select("category_pos").distinct()
-    for row in kept.join(present, "category_pos", "left_anti").collect():
-        log.info("%s df is empty", row["name"])
-
-    leaf_rows = staged.select("table_name", F.explode("leaves").alias("l")).select(
-        "table_name", F.col("l.path").alias("path"), F.col("l.value").alias("value"))
-    types = infer_column_types(leaf_rows, ["table_name"]).collect()
-    by_table: dict[str, list[tuple[str, str]]] = {}
-    for r in types:
-        by_table.setdefault(r["table_name"], []).append((r["path"], r["spark_type"]))
-    pairs = [(r["slug"], r["table_name"]) for r in staged.select("slug", "table_name").distinct().collect()]
-    names = _check_table_names(pairs)
-    plans = {t: column_plan(paths, shorten=feed.code == "W") for t, paths in by_table.items()}
-    log.info("typed the columns of %d tables", len(plans))
-
-    counts = {r["table_name"]: r["count"] for r in staged.groupBy("table_name").count().collect()}
 
-    def write_table(slug: str) -> tuple[str, str]:
-        table = names[slug]
-        part = staged.where(F.col("table_name") == table)
-        flat = part.select(F.map_from_entries("leaves").alias("m"), *LINEAGE)
-        cols = [F.col(c) for c in LINEAGE] + [
-            _typed(F.col("m")[path], spark_type).alias(name) for path, spark_type, name in plans.get(table, [])
-        ]
-        load_overwrite(flat.select(*cols), feed.namespace, table, warehouse.tables)
-        return slug, table
+def ingest_run(
+    spark: SparkSession,
+    pages: DataFrame,
+    listings: DataFrame,
+    feed_code: str,
+    run_id: int,
+    warehouse: Warehouse,
+    config: dict | None = None,
+    strict: bool = False,
+    clock=None,
+    parallel_loads: int = 8,
+) -> dict:
+    """Ingest one landed run; returns a summary with the audit id and tables."""
+    feed: Feed = FEEDS[feed_code]
 
-    # Category tables are independent: their writes run as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_loads, len(names)))) as pool:
-        done = list(pool.map(write_table, sorted(names)))
-    written = {}
-    for slug, table in done:
-        written[table] = slug
-        log.info("loaded %d rows of category %s into %s.%s", counts.get(table, 0), slug, feed.namespace, table)
-    return written
+    def body():
+        run_pages = pages.where((F.col("feed") == feed.code) & (F.col("run_id") == run_id))
+        run_listings = listings.where((F.col("feed") == feed.code) & (F.col("run_id") == run_id))
+        if not counted_listings(run_listings).limit(1).collect():
+            log.error("run %s of feed %s has no accepted category listing; nothing loads", run_id, feed.code)
+            return None
+        if strict:
+            check = strict_page_check(run_listings, run_pages).collect()
+            if not check or not check[0]["ok"]:
+                raise LoadError(f"strict mode: run {run_id} of feed {feed.code} misses planned pages")
+        staged = stage_runs(spark, pages, listings, feed, [run_id], warehouse)
+        log.info("staged the counted records of run %s", run_id)
+        return _write_run(spark, staged, feed, run_id, warehouse, parallel_loads)
+
+    return _audited(spark, feed, run_id, warehouse, config or {}, clock or _now, body)
+
+
+def ingest_runs(
+    spark: SparkSession,
+    pages: DataFrame,
+    listings: DataFrame,
+    feed_code: str,
+    run_ids: list[int],
+    warehouse: Warehouse,
+    configs: dict | None = None,
+    clock=None,
+    parallel_loads: int = 8,
+    after_run=None,
+) -> list[dict]:
+    """Backfill: ingest landed runs in the given order, parsing every body once.
+
+    All runs are parsed, quarantined and staged together first; then each run
+    is loaded under its own audit rows, in order, so later runs replace the
+    tables of earlier ones.  ``after_run(summary)`` is called after each run.
+    """
+    feed: Feed = FEEDS[feed_code]
+    staged = stage_runs(spark, pages, listings, feed, run_ids, warehouse)
+    summaries = []
+    for run_id in run_ids:
+        def body(run_id=run_id):
+            if run_id not in staged.listed:
+                log.error("run %s of feed %s has no accepted category listing; nothing loads", run_id, feed.code)
+                return None
+            return _write_run(spark, staged, feed, run_id, warehouse, parallel_loads)
+
+        config = (configs or {}).get(run_id, {})
+        summary = _audited(spark, feed, run_id, warehouse, config, clock or _now, body)
+        if after_run:
+            after_run(summary)
+        summaries.append(summary)
+    return summaries
 
 
 def loaded_rows(spark: SparkSession, warehouse: Warehouse, feed_code: str, tables: dict[str, str],
