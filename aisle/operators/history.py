@@ -49,6 +49,19 @@ def catalog_records(pages: DataFrame, extra=None, product_tiles_only: bool = Tru
     return out.drop("_is_product")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one record set feeds several branches of a plan, so bodies are
+    parsed once; it also cuts the lineage, so a lost executor does not force
+    the parse to be redone.
+    """
+    from aisle.sinks.storage import shared_folder
+
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_times(pages: DataFrame) -> DataFrame:
     """(feed, run_id, run_time): the earliest landed page of each run."""
     return pages.groupBy("feed", "run_id").agg(F.min("fetched_at").alias("run_time"))
@@ -73,7 +86,8 @@ def current_state(pages: DataFrame, log: DataFrame) -> DataFrame:
     Each run overwrites the categories where it has records and leaves the rest,
     so a category holds the records of the latest loaded run having any there.
     """
-    recs = catalog_records(pages).where(deny_filter())
+    recs = materialize(catalog_records(pages).where(deny_filter()).select(
+        "feed", "category_pos", "slug", "page", "bundle_pos", "record_pos", "product_id", "name", "price", "run_id"))
     runs = loaded_runs(pages, log)
     holders = _holders(recs, runs)
     held = recs.join(
@@ -112,7 +126,7 @@ def _ordered_runs(runs: DataFrame) -> DataFrame:
 def snapshot_diff(pages: DataFrame, log: DataFrame) -> DataFrame:
     """Products entering or leaving each category between consecutive completed runs."""
     runs = _ordered_runs(loaded_runs(pages, log))
-    sets = (
+    sets = materialize(
         catalog_records(pages).where(F.col("product_id").isNotNull())
         .select("feed", "run_id", "slug", "product_id").distinct()
     )

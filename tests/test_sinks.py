@@ -103,3 +103,14 @@ def test_ingest_run_writes_tables_and_audit(spark, data_dir):
     out = jobs.ingest_catalog_w(spark, f"{data_dir}/sf0.001")
     assert out.count() == jobs.load_row_counts(spark, f"{data_dir}/sf0.001").where("feed = 'W'").agg(
         F.sum("rows")).collect()[0][0]
+
+
+def test_page_stream_equals_batch_records(spark, data_dir):
+    from aisle.operators.history import catalog_records
+    from aisle.operators.listings import deny_filter
+
+    folder = f"{data_dir}/odd"
+    streamed = jobs.stream_ingest_pages(spark, folder)
+    cols = ["feed", "run_id", "category_pos", "slug", "page", "bundle_pos", "record_pos", "product_id", "name"]
+    batch = catalog_records(spark.read.parquet(f"{folder}/page_responses.parquet")).where(deny_filter())
+    assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
