@@ -9,6 +9,7 @@ nested and unknown fields kept, nulls written as ``null``.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def export_name(slug: str) -> str:
     return f"products1_{slug}.json"
 
 
-def export_bundles(bundles: DataFrame, root: str) -> list[str]:
+def export_bundles(bundles: DataFrame, root: str, parallel: int = 8) -> list[str]:
     """Write one ``products1_<slug>.json`` export per slug with its bundles.
 
     ``bundles`` has ``slug, page, bundle_pos, bundle_json``.  Returns the slugs
@@ -44,12 +45,17 @@ def export_bundles(bundles: DataFrame, root: str) -> list[str]:
     )
     staged = spark.read.schema(STAGED).parquet(staged_path)
     slugs = [r.slug for r in staged.select("slug").distinct().collect()]
-    for slug in slugs:
+
+    def write_one(slug: str) -> None:
         part = staged.where(F.col("slug") == slug)
         part.sortWithinPartitions("page", "bundle_pos").select("bundle_json").write.mode("overwrite").text(
             f"{root}/{export_name(slug)}"
         )
         log.info("exported %s", export_name(slug))
+
+    # Each export reads only its own staged partition; they run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(slugs)))) as pool:
+        list(pool.map(write_one, slugs))
     return slugs
 
 
