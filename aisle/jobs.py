@@ -9,6 +9,7 @@ fresh folder under the session's shared work folder (see
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from aisle.functions import json as J
 from aisle.operators import audit, flatten, history, listings, paging, records, responses
 from aisle.sources import tables as T
 
+log = logging.getLogger(__name__)
+
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
     return T.spread_small_input(T.page_responses(spark, root))
@@ -74,7 +77,18 @@ def final_page_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_status_gate(spark: SparkSession, root: str) -> DataFrame:
-    return responses.status_gate(_pages(spark, root))
+    """Accepted or rejected by status; rejected responses are logged to a table.
+
+    The rejection log is a Parquet table in shared storage rather than driver
+    log lines, since rejected responses grow with the landed traffic.
+    """
+    from aisle.sinks.storage import work_folder
+
+    gate = responses.status_gate(_pages(spark, root))
+    path = f"{work_folder(spark, 'rejections')}/rejected"
+    gate.where(~F.col("accepted")).write.mode("append").parquet(path)
+    log.info("logged rejected responses to %s", path)
+    return gate
 
 
 def quarantine_rejected_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -197,7 +211,17 @@ def strict_page_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_empty_categories(spark: SparkSession, root: str) -> DataFrame:
-    return history.category_record_counts(_listings(spark, root), _pages(spark, root))
+    """Kept categories with their record counts; each empty one is logged.
+
+    The category list is small (categories per run), so the empty ones are
+    logged from the driver.
+    """
+    from aisle.operators.history import materialize
+
+    counts = materialize(history.category_record_counts(_listings(spark, root), _pages(spark, root)))
+    for r in counts.where(~F.col("loaded")).collect():
+        log.info("run %s of feed %s: category %s is empty and is not loaded", r["run_id"], r["feed"], r["slug"])
+    return counts
 
 
 # Run log -----------------------------------------------------------------------------
