@@ -221,3 +221,34 @@ def test_redaction_masks_secrets_at_any_depth(spark):
     for secret in ("k-123", "p-9", "t-1"):
         assert secret not in text
     assert json.loads(text)["extract"]["url"] == "u" and json.loads(text)["name"] == "key"
+
+
+def test_union_by_name_pads_and_keeps_repeats(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "a int, b string")
+    c = spark.createDataFrame([(2, 5)], "a int, c int")
+    d = spark.createDataFrame([("3", 7)], "a string, c int")
+    out = flatten.union_by_name([a, c, d])
+    assert out.columns == ["a", "b", "c"]
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(
+        [("1", "x", None), ("1", "x", None), ("2", None, 5), ("3", None, 7)], key=str)
+
+
+def test_fetch_lands_status_body_and_errors(spark):
+    from aisle.sources.fetch import fetch
+
+    def transport(method, url, headers, payload):
+        # Made-up responses: one page, one server error, one network failure.
+        if url.endswith("/ok"):
+            return 200, json.dumps({"echo": payload, "auth": headers.get("x-key")}), None
+        if url.endswith("/busy"):
+            return 429, '{"message": "slow down"}', None
+        return None, None, "ConnectionError: refused"
+
+    requests = spark.createDataFrame(
+        [("POST", "http://h/ok", {"x-key": "k"}, '{"page": 1}'), ("GET", "http://h/busy", {}, None),
+         ("GET", "http://h/down", {}, None)],
+        "method string, url string, headers map<string,string>, payload string")
+    got = {r.url: (r.status, r.body, r.error) for r in fetch(requests, transport, partitions=2).collect()}
+    assert got["http://h/ok"][0] == 200 and json.loads(got["http://h/ok"][1]) == {"echo": '{"page": 1}', "auth": "k"}
+    assert got["http://h/busy"][:2] == (429, '{"message": "slow down"}')
+    assert got["http://h/down"] == (None, None, "ConnectionError: refused")

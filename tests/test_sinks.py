@@ -114,3 +114,23 @@ def test_page_stream_equals_batch_records(spark, data_dir):
     cols = ["feed", "run_id", "category_pos", "slug", "page", "bundle_pos", "record_pos", "product_id", "name"]
     batch = catalog_records(spark.read.parquet(f"{folder}/page_responses.parquet")).where(deny_filter())
     assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
+
+
+def test_strict_run_with_a_missing_page_logs_error_and_raises(spark):
+    from aisle.plans.ingest import LoadError, Warehouse, ingest_run
+
+    listing = json.dumps({"ListTopLevelPiesCategories": {"Categories": [
+        {"NodeId": "1", "UrlFriendlyName": "bakery", "Description": "Bakery"}]}})
+    lists = spark.createDataFrame(
+        [(1, 1, "W", 1, "u", T0, 200, listing, None)],
+        "listing_id bigint, run_id bigint, feed string, attempt int, request string, fetched_at timestamp, "
+        "status int, body string, error string")
+    page1 = json.dumps({"TotalRecordCount": 30, "Bundles": [{"Products": [{"Stockcode": 1}]}]})
+    pages = landed(spark, [("W", 1, 0, "bakery", 1, 1, 200, page1), ("W", 1, 0, "bakery", 2, 1, 500, "")])
+    wh = Warehouse(fresh())
+    with pytest.raises(LoadError):
+        ingest_run(spark, pages, lists, "W", 1, wh, strict=True)
+    log = sorted((r.run_id, r.run_status) for r in read_run_log(spark, wh.audit_log).collect())
+    assert log == [(1, "Error"), (1, "Started")]
+    done = ingest_run(spark, pages, lists, "W", 1, wh)
+    assert done["status"] == "Completed" and done["audit_run_id"] == 2 and done["tables"] == {"raw_BakeryProducts": "bakery"}
