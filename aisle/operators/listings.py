@@ -70,8 +70,8 @@ def kept_categories(listings: DataFrame) -> DataFrame:
 
 
 # DuckDB statements over ``listing_responses`` computing the same results.
-_COUNTED_LISTINGS_SQL = """
-WITH l AS (SELECT DISTINCT listing_id, feed, run_id, attempt, fetched_at, status, body FROM listing_responses),
+LISTING_CTES = """
+l AS (SELECT DISTINCT listing_id, feed, run_id, attempt, fetched_at, status, body FROM listing_responses),
 c AS (
   SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN
               CASE feed WHEN 'W' THEN json_extract(body, '$.ListTopLevelPiesCategories.Categories')
@@ -95,6 +95,7 @@ kept AS (
     AND NOT (feed = 'W' AND slug IN ('specials', 'front-of-store', 'mother-s-day'))
     AND NOT (feed = 'C' AND slug IN ('dropped-locked', 'back-to-school')))
 """
+_COUNTED_LISTINGS_SQL = "WITH " + LISTING_CTES
 
 EXCLUDE_CATEGORIES_SQL = _COUNTED_LISTINGS_SQL + "SELECT feed, run_id, category_pos, slug FROM kept"
 

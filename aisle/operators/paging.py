@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from aisle.feeds import C, FEEDS, W
 from aisle.functions import json as J
 from aisle.functions.names import category_name
+from aisle.operators.listings import LISTING_CTES as _LISTING_CTES
 from aisle.operators.listings import counted_listings, kept_categories
+from aisle.operators.responses import PAGE_CTES as _PAGE_CTES
 from aisle.operators.responses import PAGE_KEY, with_validation
 
 CAT_KEY = ["feed", "run_id", "category_pos"]
@@ -269,3 +271,64 @@ def category_names(listings: DataFrame) -> DataFrame:
 def category_name_table(listings: DataFrame) -> DataFrame:
     slugs = category_names(listings).select("slug").distinct()
     return slugs.select("slug", category_name(F.col("slug")).alias("category_name"))
+
+
+# DuckDB statements over ``listing_responses`` and ``page_responses``.
+_PLAN_CTES = "WITH " + _LISTING_CTES + "," + _PAGE_CTES + """,
+acc AS (SELECT * FROM val WHERE accepted
+        QUALIFY row_number() OVER (PARTITION BY feed, run_id, category_pos, page
+                                   ORDER BY attempt DESC, fetched_at DESC, response_id DESC) = 1),
+p1 AS (
+  SELECT feed, run_id, category_pos,
+         TRY_CAST(json_extract(body, CASE feed WHEN 'W' THEN '$.TotalRecordCount'
+                                     ELSE '$.pageProps.searchResults.noOfResults' END) AS BIGINT) AS total
+  FROM acc WHERE page = 1),
+counts AS (
+  SELECT k.feed, k.run_id, k.category_pos, k.slug, p1.total,
+         CAST(CASE WHEN p1.total IS NULL OR p1.total <= 0 THEN 0
+                   ELSE ceil(p1.total / (CASE k.feed WHEN 'W' THEN 24 ELSE 48 END)) END AS INTEGER) AS pages
+  FROM kept k LEFT JOIN p1 USING (feed, run_id, category_pos)),
+status AS (SELECT feed, run_id, category_pos, page, bool_or(accepted) AS counted FROM val GROUP BY ALL),
+tally AS (
+  SELECT c.feed, c.run_id, c.category_pos, c.slug, greatest(1, c.pages) AS expected,
+         CAST(count(*) FILTER (WHERE s.page BETWEEN 1 AND greatest(1, c.pages) AND s.counted) AS INTEGER) AS counted,
+         CAST(count(*) FILTER (WHERE s.page BETWEEN 1 AND greatest(1, c.pages) AND NOT s.counted) AS INTEGER)
+           AS failed_only
+  FROM counts c LEFT JOIN status s USING (feed, run_id, category_pos)
+  GROUP BY ALL)
+"""
+
+PAGE_COUNT_SQL = _PLAN_CTES + "SELECT feed, run_id, category_pos, slug, total, pages FROM counts"
+
+PAGE_PLAN_SQL = _PLAN_CTES + """
+SELECT feed, run_id, category_pos, slug, CAST(unnest(range(1, pages + 1)) AS INTEGER) AS page
+FROM counts WHERE pages > 0
+"""
+
+PAGE_COMPLETENESS_SQL = _PLAN_CTES + """
+SELECT feed, run_id, category_pos, slug, CAST(expected AS INTEGER) AS expected, counted, failed_only,
+       counted = expected AS complete
+FROM tally
+"""
+
+STRICT_PAGE_CHECK_SQL = _PLAN_CTES + """,
+runs AS (SELECT DISTINCT feed, run_id FROM k),
+per_run AS (SELECT feed, run_id, sum(expected) AS planned, sum(counted) AS got FROM tally GROUP BY ALL)
+SELECT feed, run_id, CAST(coalesce(planned, 0) AS BIGINT) AS pages_planned,
+       CAST(coalesce(got, 0) AS BIGINT) AS pages_counted,
+       CAST(coalesce(planned, 0) - coalesce(got, 0) AS BIGINT) AS pages_missing,
+       coalesce(planned, 0) = coalesce(got, 0) AS ok
+FROM runs LEFT JOIN per_run USING (feed, run_id)
+"""
+
+REQUEST_COUNT_ESTIMATE_SQL = _PLAN_CTES + """,
+runs AS (SELECT DISTINCT feed, run_id FROM k),
+design AS (SELECT feed, run_id, count(*) AS kept_categories, 1 + sum(1 + pages) AS requests_design
+           FROM counts GROUP BY ALL),
+nl AS (SELECT feed, run_id, count(DISTINCT listing_id) AS n FROM listing_responses GROUP BY ALL),
+np AS (SELECT feed, run_id, count(DISTINCT response_id) AS n FROM page_responses GROUP BY ALL)
+SELECT feed, run_id, CAST(coalesce(kept_categories, 0) AS BIGINT) AS kept_categories,
+       CAST(coalesce(requests_design, 1) AS BIGINT) AS requests_design,
+       CAST(coalesce(nl.n, 0) + coalesce(np.n, 0) AS BIGINT) AS requests_landed
+FROM runs LEFT JOIN design USING (feed, run_id) LEFT JOIN nl USING (feed, run_id) LEFT JOIN np USING (feed, run_id)
+"""

@@ -220,8 +220,8 @@ def rejected_responses(pages: DataFrame) -> DataFrame:
 
 
 # DuckDB statements over ``page_responses`` computing the same results.
-VALIDATED_PAGES_SQL = """
-WITH pr AS (SELECT DISTINCT * FROM page_responses),
+PAGE_CTES = """
+pr AS (SELECT DISTINCT * FROM page_responses),
 v AS (
   SELECT *,
          status = 200 AND json_valid(body) AS parses,
@@ -231,6 +231,7 @@ v AS (
   FROM pr),
 val AS (SELECT *, coalesce(json_type(recs) = 'ARRAY', false) AS accepted FROM v)
 """
+VALIDATED_PAGES_SQL = "WITH " + PAGE_CTES
 
 COUNTED_RECORDS_SQL = VALIDATED_PAGES_SQL + """,
 acc AS (SELECT * FROM val WHERE accepted

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from aisle import jobs
-from aisle.operators import audit, history, listings, records, responses
+from aisle.operators import audit, history, listings, paging, records, responses
 from conftest import normalise_rows
 
 TABLES = ("page_responses", "listing_responses", "run_log", "manifest_files")
@@ -25,6 +25,11 @@ CASES = [
     ("first_image", jobs.first_image, records.FIRST_IMAGE_SQL),
     ("load_row_counts", jobs.load_row_counts, history.LOAD_ROW_COUNTS_SQL),
     ("duplicate_products_in_snapshot", jobs.duplicate_products_in_snapshot, history.DUPLICATE_PRODUCTS_SQL),
+    ("page_count", jobs.page_count, paging.PAGE_COUNT_SQL),
+    ("page_plan", jobs.page_plan, paging.PAGE_PLAN_SQL),
+    ("page_completeness", jobs.page_completeness, paging.PAGE_COMPLETENESS_SQL),
+    ("strict_page_check", jobs.strict_page_check, paging.STRICT_PAGE_CHECK_SQL),
+    ("request_count_estimate", jobs.request_count_estimate, paging.REQUEST_COUNT_ESTIMATE_SQL),
 ]
 
 
