@@ -29,7 +29,7 @@ C_DENY = ("dropped-locked", "back-to-school")
 W = Feed(
     code="W",
     namespace="shop_w",
-    store="woolworths",
+    store="shop_w",
     page_size=24,
     records_path="$.Bundles",
     total_path="$.TotalRecordCount",
@@ -41,7 +41,7 @@ W = Feed(
 C = Feed(
     code="C",
     namespace="shop_c",
-    store="coles",
+    store="shop_c",
     page_size=48,
     records_path="$.pageProps.searchResults.results",
     total_path="$.pageProps.searchResults.noOfResults",

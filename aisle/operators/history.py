@@ -19,6 +19,7 @@ from aisle.functions.product import capitalize_brand
 from aisle.operators.audit import completed_runs
 from aisle.operators.listings import deny_filter
 from aisle.operators.responses import COUNTED_RECORDS_SQL as _RECORDS_SQL
+from aisle.operators.responses import VALIDATED_PAGES_SQL
 from aisle.operators.responses import PAGE_KEY, counted_records
 
 RECORD_COLUMNS = ["feed", "run_id", "category_pos", "slug", "page", "bundle_pos", "record_pos"]
@@ -395,3 +396,70 @@ SELECT feed, run_id, slug, product_id, CAST(count(*) AS BIGINT) AS occurrences,
 FROM products WHERE product_id IS NOT NULL
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+_CATEGORY_NAME_SQL = _TABLE_NAME_SQL.replace("'raw_' || ", "").replace(" || 'Products'", "")
+
+_LISTED_SLUGS_SQL = """
+WITH l AS (SELECT * FROM listing_responses WHERE status = 200 AND json_valid(body)),
+c AS (SELECT feed, CASE feed WHEN 'W' THEN json_extract(body, '$.ListTopLevelPiesCategories.Categories[*]')
+                          ELSE json_extract(body, '$.catalogGroupView[*]') END AS cats FROM l),
+s AS (SELECT DISTINCT feed, json_extract_string(el, CASE feed WHEN 'W' THEN '$.UrlFriendlyName' ELSE '$.seoToken' END)
+        AS slug FROM (SELECT feed, unnest(cats) AS el FROM c))
+"""
+
+TABLE_NAME_SQL = _LISTED_SLUGS_SQL + f"SELECT feed, slug, {_TABLE_NAME_SQL} AS table_name FROM s WHERE slug IS NOT NULL"
+
+CATEGORY_NAME_SQL = _LISTED_SLUGS_SQL + (
+    f"SELECT DISTINCT slug, {_CATEGORY_NAME_SQL} AS category_name FROM s WHERE slug IS NOT NULL")
+
+_RUN_TIMES_SQL = """,
+done AS (SELECT DISTINCT CASE namespace WHEN 'shop_w' THEN 'W' ELSE 'C' END AS feed, run_id FROM run_log
+         WHERE run_status = 'Completed' AND namespace IN ('shop_w', 'shop_c')),
+times AS (SELECT feed, run_id, min(fetched_at) AS run_time FROM page_responses GROUP BY ALL),
+loaded AS (SELECT * FROM done JOIN times USING (feed, run_id))
+"""
+
+SNAPSHOT_DIFF_SQL = _PRODUCT_RECORDS_SQL + _RUN_TIMES_SQL + """,
+ordered AS (SELECT feed, run_id, lag(run_id) OVER (PARTITION BY feed ORDER BY run_time, run_id) AS prev_run_id
+            FROM loaded),
+sets AS (SELECT DISTINCT feed, run_id, slug, product_id FROM products WHERE product_id IS NOT NULL),
+cur AS (SELECT s.*, o.prev_run_id FROM sets s JOIN ordered o USING (feed, run_id) WHERE o.prev_run_id IS NOT NULL),
+prev AS (SELECT s.feed, o.run_id, s.run_id AS prev_run_id, s.slug, s.product_id
+         FROM sets s JOIN ordered o ON s.feed = o.feed AND s.run_id = o.prev_run_id)
+SELECT feed, run_id, prev_run_id, slug, product_id, 'added' AS change FROM cur
+WHERE NOT EXISTS (SELECT 1 FROM sets x WHERE x.feed = cur.feed AND x.run_id = cur.prev_run_id
+                  AND x.slug = cur.slug AND x.product_id = cur.product_id)
+UNION ALL
+SELECT feed, run_id, prev_run_id, slug, product_id, 'removed' FROM prev
+WHERE NOT EXISTS (SELECT 1 FROM sets x WHERE x.feed = prev.feed AND x.run_id = prev.run_id
+                  AND x.slug = prev.slug AND x.product_id = prev.product_id)
+"""
+
+STALE_CATEGORIES_SQL = _PRODUCT_RECORDS_SQL + _RUN_TIMES_SQL + """,
+kept AS (SELECT DISTINCT feed, slug, run_id FROM products
+         WHERE slug IS NOT NULL
+           AND NOT (feed = 'W' AND slug IN ('specials', 'front-of-store', 'mother-s-day'))
+           AND NOT (feed = 'C' AND slug IN ('dropped-locked', 'back-to-school'))),
+holders AS (SELECT feed, slug, arg_max(run_id, (run_time, run_id)) AS holder_run_id, max(run_time) AS holder_time
+            FROM kept JOIN loaded USING (feed, run_id) GROUP BY ALL),
+latest AS (SELECT feed, arg_max(run_id, (run_time, run_id)) AS latest_run_id FROM loaded GROUP BY ALL)
+SELECT feed, slug, holder_run_id, holder_time, latest_run_id
+FROM holders JOIN latest USING (feed) WHERE holder_run_id <> latest_run_id
+"""
+
+CATEGORY_SIZE_TREND_SQL = VALIDATED_PAGES_SQL + """,
+acc AS (SELECT * FROM val WHERE accepted
+        QUALIFY row_number() OVER (PARTITION BY feed, run_id, category_pos, page
+                                   ORDER BY attempt DESC, fetched_at DESC, response_id DESC) = 1),
+firsts AS (
+  SELECT feed, run_id, slug, fetched_at AS seen,
+         TRY_CAST(json_extract(body, CASE feed WHEN 'W' THEN '$.TotalRecordCount'
+                                     ELSE '$.pageProps.searchResults.noOfResults' END) AS BIGINT) AS total
+  FROM acc WHERE page = 1),
+per AS (SELECT feed, run_id, slug, max(seen) AS seen, arg_max(total, seen) AS total
+        FROM firsts WHERE total IS NOT NULL GROUP BY ALL)
+SELECT feed, run_id, slug, seen AS "at", total,
+       lag(total) OVER (PARTITION BY feed, slug ORDER BY seen, run_id) AS prev_total,
+       total - lag(total) OVER (PARTITION BY feed, slug ORDER BY seen, run_id) AS change
+FROM per
+"""

@@ -217,3 +217,43 @@ SELECT run_id, category_pos, page, bundle_pos, record_pos,
        json_extract_string(rec, '$.DetailsImagePaths[0]') AS image_path
 FROM records WHERE feed = 'W'
 """
+
+_W_RECORDS_SQL = COUNTED_RECORDS_SQL + """,
+w AS (SELECT * FROM records WHERE feed = 'W')
+"""
+
+PRODUCT_ID_SQL = _W_RECORDS_SQL + """
+SELECT run_id, category_pos, page, bundle_pos, record_pos,
+       'w' || replace(CASE WHEN coalesce(json_type(rec, '$.Stockcode'), 'NULL') = 'NULL' THEN 'None'
+                           ELSE json_extract_string(rec, '$.Stockcode') END, ' ', '')
+       || '-' ||
+       replace(CASE coalesce(json_type(rec, '$.Barcode'), 'NULL')
+                 WHEN 'NULL' THEN 'None'
+                 WHEN 'ARRAY' THEN '[' || array_to_string(list_transform(json_extract_string(rec, '$.Barcode[*]'),
+                                     lambda x: CASE WHEN x IS NULL THEN 'None' ELSE '''' || x || '''' END), ', ') || ']'
+                 ELSE json_extract_string(rec, '$.Barcode') END, ' ', '') AS id
+FROM w
+"""
+
+CUP_PRICE_SQL = _W_RECORDS_SQL + """
+SELECT run_id, category_pos, page, bundle_pos, record_pos,
+       CASE WHEN json_type(rec, '$.InstoreHasCupPrice') = 'BOOLEAN'
+             AND CAST(json_extract(rec, '$.InstoreHasCupPrice') AS BOOLEAN)
+            THEN lower(json_extract_string(rec, '$.InstoreCupString')) END AS cup_price
+FROM w
+"""
+
+REMAP_CATEGORY_SQL = _W_RECORDS_SQL + """
+SELECT run_id, category_pos, page, bundle_pos, record_pos,
+       [CASE WHEN slug = 'lunch-box' THEN 'household' ELSE slug END] AS category_ids
+FROM w
+"""
+
+CAPITALIZE_BRAND_SQL = _W_RECORDS_SQL + """
+SELECT run_id, category_pos, page, bundle_pos, record_pos, brand_raw,
+       array_to_string(list_transform(
+         list_filter(regexp_split_to_array(coalesce(brand_raw, ''), '[\\s\\p{Z}\\x{0b}\\x{1c}-\\x{1f}\\x{85}]+'),
+                     lambda w: w <> ''),
+         lambda w: upper(w[1]) || lower(w[2:])), ' ') AS brand
+FROM (SELECT *, json_extract_string(rec, '$.Brand') AS brand_raw FROM w)
+"""

@@ -25,6 +25,15 @@ CASES = [
     ("first_image", jobs.first_image, records.FIRST_IMAGE_SQL),
     ("load_row_counts", jobs.load_row_counts, history.LOAD_ROW_COUNTS_SQL),
     ("duplicate_products_in_snapshot", jobs.duplicate_products_in_snapshot, history.DUPLICATE_PRODUCTS_SQL),
+    ("product_id", jobs.product_id, records.PRODUCT_ID_SQL),
+    ("cup_price", jobs.cup_price, records.CUP_PRICE_SQL),
+    ("remap_category", jobs.remap_category, records.REMAP_CATEGORY_SQL),
+    ("capitalize_brand", jobs.capitalize_brand, records.CAPITALIZE_BRAND_SQL),
+    ("table_name", jobs.table_name, history.TABLE_NAME_SQL),
+    ("category_name", jobs.category_name, history.CATEGORY_NAME_SQL),
+    ("snapshot_diff_between_runs", jobs.snapshot_diff_between_runs, history.SNAPSHOT_DIFF_SQL),
+    ("stale_categories", jobs.stale_categories, history.STALE_CATEGORIES_SQL),
+    ("category_size_trend", jobs.category_size_trend, history.CATEGORY_SIZE_TREND_SQL),
     ("page_count", jobs.page_count, paging.PAGE_COUNT_SQL),
     ("page_plan", jobs.page_plan, paging.PAGE_PLAN_SQL),
     ("page_completeness", jobs.page_completeness, paging.PAGE_COMPLETENESS_SQL),

@@ -58,7 +58,7 @@ def test_feed_w_sample_unnests(spark):
     first = canon[0]
     assert first.id == "w101-93001" and first.brand == "Good Farm" and first.category_ids == ["household"]
     assert first.image_path == "a.jpg" and first.cup_price == "$2.50 / 1l" and first.unit == "each"
-    assert first.package_size == "1l" and first.barcode == ["93 001"] and first.store == "woolworths"
+    assert first.package_size == "1l" and first.barcode == ["93 001"] and first.store == "shop_w"
     assert list(first.locations) == ["vic", "nsw", "qld", "wa", "sa", "tas", "nt", "act"]
     second = canon[1]
     assert second.id == "w102-None" and second.brand == "" and second.barcode == [None]
