@@ -194,3 +194,63 @@ def test_catalog_current_state(spark, data_dir, counted):
     got = sorted((r.feed, r.slug, r.source_run_id, r.page, r.bundle_pos, r.record_pos, r.product_id)
                  for r in jobs.catalog_current_state(spark, f"{data_dir}/odd").collect())
     assert got == want
+
+
+def shorten(path):
+    from aisle.functions.names import SHORTEN_RULES
+
+    for old, new in SHORTEN_RULES:
+        path = path.replace(old, new)
+    return path
+
+
+def test_union_pages(spark, data_dir, counted):
+    keys, totals = {}, {}
+    for r, _, _, p in w_products(counted):
+        totals[(r.run_id, r.slug)] = totals.get((r.run_id, r.slug), 0) + 1
+        for k in p:
+            keys[(r.run_id, r.slug, k)] = keys.get((r.run_id, r.slug, k), 0) + 1
+    want = sorted((run, slug, k, n, totals[(run, slug)]) for (run, slug, k), n in keys.items())
+    got = sorted(tuple(r) for r in jobs.union_pages(spark, f"{data_dir}/odd").collect())
+    assert got == want
+
+
+def test_shorten_columns(spark, data_dir, counted):
+    want = sorted({(r.run_id, r.slug, path, shorten(path)) for r, _, _, p in w_products(counted) for path, _ in leaves(p)})
+    got = sorted(tuple(r) for r in jobs.shorten_columns(spark, f"{data_dir}/odd").collect())
+    assert got == want
+
+
+def test_brand_directory(spark, data_dir, counted):
+    agg = {}
+    for r in counted.itertuples():
+        if r.feed == "W":
+            items = [(p.get("Stockcode"), p.get("Brand")) for _, _, _, p in w_products(counted[counted.response_id == r.response_id])]
+        else:
+            items = [(t.get("id"), t.get("brand")) for t in r.recs if t is not None and t.get("_type") == "PRODUCT"]
+        for pid, brand in items:
+            name = "" if brand is None else " ".join(w.capitalize() for w in brand.split())
+            ids, n = agg.get((r.feed, name), (set(), 0))
+            agg[(r.feed, name)] = (ids | ({pid} if pid is not None else set()), n + 1)
+    want = sorted((f, b, len(ids), n) for (f, b), (ids, n) in agg.items())
+    got = sorted(tuple(r) for r in jobs.brand_directory(spark, f"{data_dir}/odd").collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_approx_distinct_products_within_bound(spark, data_dir, scale):
+    from pyspark.sql import functions as F
+
+    from aisle.operators.history import catalog_records
+
+    folder = f"{data_dir}/{scale}"
+    exact = {(r.feed, r.slug): (r.records, r.n) for r in catalog_records(spark.read.parquet(
+        f"{folder}/page_responses.parquet")).groupBy("feed", "slug").agg(
+        F.count("*").alias("records"), F.count_distinct("product_id").alias("n")).collect()}
+    got = {(r.feed, r.slug): (r.records, r.approx_products) for r in jobs.approx_distinct_products(spark, folder).collect()}
+    assert set(got) == set(exact)
+    close = 0
+    for key, (records, approx) in got.items():
+        assert records == exact[key][0] and approx >= 1
+        close += abs(approx - exact[key][1]) <= 0.05 * exact[key][1]
+    assert close >= 0.95 * len(got)
