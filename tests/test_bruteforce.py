@@ -254,3 +254,64 @@ def test_approx_distinct_products_within_bound(spark, data_dir, scale):
         assert records == exact[key][0] and approx >= 1
         close += abs(approx - exact[key][1]) <= 0.05 * exact[key][1]
     assert close >= 0.95 * len(got)
+
+
+def _run_prices(data_dir, counted):
+    log = pd.read_parquet(f"{data_dir}/odd/run_log.parquet")
+    done = {("W" if ns == "shop_w" else "C", rid) for ns, rid in
+            log[log.run_status == "Completed"][["namespace", "run_id"]].itertuples(index=False)}
+    landed_all = pd.read_parquet(f"{data_dir}/odd/page_responses.parquet")
+    times = landed_all.groupby(["feed", "run_id"]).fetched_at.min().to_dict()
+    prices = {}
+    for r in counted.itertuples():
+        if (r.feed, r.run_id) not in done:
+            continue
+        if r.feed == "W":
+            items = [(p.get("Stockcode"), p.get("InstorePrice"))
+                     for _, _, _, p in w_products(counted[counted.response_id == r.response_id])]
+        else:
+            items = [(t.get("id"), (t.get("pricing") or {}).get("now") if isinstance(t.get("pricing"), dict) else None)
+                     for t in r.recs if t is not None and t.get("_type") == "PRODUCT"]
+        for pid, price in items:
+            if pid is None:
+                continue
+            key = (r.feed, pid, r.run_id)
+            real = price if isinstance(price, (int, float)) and not isinstance(price, bool) and not math.isnan(price) else None
+            old = prices.get(key, "missing")
+            prices[key] = real if old == "missing" else (old if real is None else (real if old is None else min(old, real)))
+    return prices, times
+
+
+def test_price_changes(spark, data_dir, counted):
+    prices, times = _run_prices(data_dir, counted)
+    series = {}
+    for (feed, pid, run), price in prices.items():
+        if price is not None:
+            series.setdefault((feed, pid), []).append((times[(feed, run)], run, float(price)))
+    want = []
+    for (feed, pid), items in series.items():
+        items.sort()
+        for (t0, r0, p0), (t1, r1, p1) in zip(items, items[1:]):
+            if p0 != p1:
+                want.append((feed, pid, r0, r1, round(p0, 9), round(p1, 9)))
+    got = sorted((r.feed, r.product_id, r.prev_run_id, r.run_id, round(r.prev_price, 9), round(r.price, 9))
+                 for r in jobs.price_changes_between_runs(spark, f"{data_dir}/odd").collect())
+    assert got == sorted(want)
+
+
+def test_product_price_history(spark, data_dir, counted):
+    prices, times = _run_prices(data_dir, counted)
+    hist = {}
+    for (feed, pid, run), price in prices.items():
+        hist.setdefault((feed, pid), []).append((times[(feed, run)], run, price))
+    want = []
+    for (feed, pid), items in hist.items():
+        items.sort(key=lambda x: (x[0], x[1]))
+        real = [p for _, _, p in items if p is not None]
+        last = items[-1]
+        want.append((feed, pid, last[1], None if last[2] is None else round(float(last[2]), 9),
+                     round(float(min(real)), 9) if real else None, len({r for _, r, _ in items})))
+    got = [(r.feed, r.product_id, r.last_run_id, None if r.last_price is None else round(r.last_price, 9),
+            None if r.min_price is None else round(r.min_price, 9), r.runs_seen)
+           for r in jobs.product_price_history(spark, f"{data_dir}/odd").collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
