@@ -10,9 +10,11 @@ from aisle.functions.names import slug_from_url
 
 
 def read_manifest_files(spark: SparkSession, path: str) -> DataFrame:
-    """Manifest files from storage: one row per file, ``path`` and whole ``content``."""
-    return spark.read.text(path, wholetext=True).select(
+    """Manifest files from storage: one row per file with ``manifest_id`` (a
+    stable hash of the file path), ``path`` and the whole ``content``."""
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("path"), F.col("value").alias("content"))
+    return files.select(F.xxhash64("path").alias("manifest_id"), "path", "content")
 
 
 def manifest_entries(manifests: DataFrame) -> DataFrame:

@@ -252,3 +252,26 @@ def test_fetch_lands_status_body_and_errors(spark):
     assert got["http://h/ok"][0] == 200 and json.loads(got["http://h/ok"][1]) == {"echo": '{"page": 1}', "auth": "k"}
     assert got["http://h/busy"][:2] == (429, '{"message": "slow down"}')
     assert got["http://h/down"] == (None, None, "ConnectionError: refused")
+
+
+def test_manifest_files_from_storage(spark):
+    import os
+    import tempfile
+
+    from aisle.sources.manifests import first_n_entries, manifest_entries, read_manifest_files
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up manifests: one pretty, one cut off, one empty.
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        json.dump([{"categoryId": "1", "pageNumber": 1, "url": "/shop/browse/Bakery/"},
+                   {"categoryId": "2", "url": "/shop/browse/pet"}], f, indent=4)
+    with open(os.path.join(folder, "b.json"), "w") as f:
+        f.write('[{"categoryId": "3", "url": "/shop/bro')
+    with open(os.path.join(folder, "c.json"), "w") as f:
+        f.write("[]")
+    files = read_manifest_files(spark, folder)
+    rows = manifest_entries(files).collect()
+    good = sorted((r.entry_pos, r.url, r.slug, r.page_number) for r in rows if r.valid)
+    assert good == [(0, "/shop/browse/Bakery/", "", 1), (1, "/shop/browse/pet", "pet", None)]
+    assert sum(1 for r in rows if not r.valid and r.entry_pos is None) == 1
+    assert [r.slug for r in first_n_entries(files, 1).collect()] == [""]
