@@ -48,10 +48,19 @@ def run_states(log: DataFrame) -> DataFrame:
     )
 
 
-def monitor_runs(spark: SparkSession, log_path: str, out_path: str, checkpoint: str) -> DataFrame:
+def monitor_runs(spark: SparkSession, log_path: str, out_path: str, checkpoint: str,
+                 state_partitions: int = 8) -> DataFrame:
     """Process everything available in the log, keep the state table at
-    ``out_path`` current, and return it."""
-    states = run_states(read_run_log_stream(spark, log_path))
+    ``out_path`` current, and return it.
+
+    The state holds one row per run, so it is kept in ``state_partitions``
+    partitions.  The stream runs in a child session (same SparkContext, own SQL
+    settings), so the caller's shuffle settings stay untouched; the count is
+    fixed by the checkpoint once the stream has run.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    states = run_states(read_run_log_stream(session, log_path))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Complete mode hands over every run's state; rewriting it is idempotent.
