@@ -41,8 +41,11 @@ def _per_feed(feed_col: Column, fn: Callable) -> Column:
 def with_validation(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body), ``records`` (the record array) and ``accepted``.
 
-    Narrow, per-row expressions only: no shuffle.
+    Narrow, per-row expressions only: no shuffle.  Rows that already carry
+    these columns (validated once and persisted) are passed through.
     """
+    if {"doc", "records", "accepted"} <= set(pages.columns):
+        return pages
     doc = F.when(F.col("status") == 200, J.parse_json(F.col("body")))
     out = pages.withColumn("doc", doc)
     out = out.withColumn(

@@ -23,7 +23,9 @@ from pyspark.sql import types as T
 
 from aisle.functions import json as J
 from aisle.operators.listings import deny_filter
-from aisle.operators.responses import PAGE_KEY, counted_page_facts, counted_records, validated_responses
+from aisle.operators.responses import (
+    PAGE_KEY, counted_page_facts, counted_records, validated_responses, with_validation,
+)
 from aisle.streaming.runs import stream_path
 
 PAGE_SCHEMA = T.StructType([
@@ -84,7 +86,8 @@ def _overwrite_partitions(df: DataFrame, stage: str, target: str, schema: T.Stru
 def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Merge one batch of landed responses into the page and record tables."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    # Validate (parse) each batch once; the three uses below share it.
+    batch = with_validation(batch).persist()
     try:
         runs = [(r["feed"], r["run_id"]) for r in batch.select("feed", "run_id").distinct().collect()]
         if not runs:
