@@ -102,7 +102,7 @@ def is_null(v: Column) -> Column:
 
 def _marked_text(v: Column, path: str) -> Column:
     s = F.try_variant_get(v, path, "string")
-    return F.when(F.startswith(s, F.lit(NUMBER_MARK)), F.substring(s, 2, 32))
+    return F.when(F.startswith(s, F.lit(NUMBER_MARK)), F.substr(s, F.lit(2)))
 
 
 def kind(v: Column) -> Column:

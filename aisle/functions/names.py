@@ -20,7 +20,7 @@ def category_name(slug: Column) -> Column:
         runs,
         lambda r: F.when(
             F.regexp_like(r, F.lit(r"^\p{L}")),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
+            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substr(r, F.lit(2)))),
         ).otherwise(r),
     )
     return F.replace(F.array_join(cased, ""), F.lit(" "), F.lit(""))
