@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,8 @@ from aisle.llm.words import as_array, blocks
 WINDOW = 1024
 #: Tokens that are packed together; they are held in memory by one task.
 PACKED_TOKENS = 8_000_000
-#: Pieces of text whose ids a task remembers.
-REMEMBERED = 400_000
+#: Stretches of text whose ids a worker remembers.  The first ones it meets are mostly the frequent ones.
+REMEMBERED = 1_000_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Byte-level vocabularies split text at least at these borders, so the stretches can be encoded one by one.
@@ -47,12 +49,20 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [_STRETCH.findall(text) for text in texts]
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = list(set().union(*split) - self._known.keys())
+        known = self._known
+        new = list(set().union(*split) - known.keys())
         for stretch, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self._known[stretch] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, stretches)) for stretches in split]
+            known[stretch] = struct.pack(f"<{len(found)}I", *found.ids)
+        out = [b"".join(map(known.__getitem__, stretches)) for stretches in split]
+        for stretch in new[: max(0, len(known) - REMEMBERED)]:
+            del known[stretch]
+        return out
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The worker's encoder for a vocabulary file; it lasts for all tasks that the worker runs."""
+    return Encoder(path)
 
 
 class OpenWindows:
@@ -145,7 +155,7 @@ def _pack_partition(tokenizer: str, window: int, end_id: int):
             yield part.set_column(place, "ids", part.column(place).cast(pa.binary()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), int(end_id).to_bytes(4, "little")
+        own, end = encoder(tokenizer), int(end_id).to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 40
         ids: list[bytes] = []
         keys: list[pa.Array] = []
@@ -153,7 +163,7 @@ def _pack_partition(tokenizer: str, window: int, end_id: int):
         for batch in batches:
             texts = as_array(batch.column(1))
             for first, last in blocks(texts):
-                new = [x + end for x in encoder.encode(texts[first:last].to_pylist())]
+                new = [x + end for x in own.encode(texts[first:last].to_pylist())]
                 ids, held = ids + new, held + sum(map(len, new)) // 4
                 keys.append(batch.column(0)[first:last])
                 if held >= PACKED_TOKENS:
