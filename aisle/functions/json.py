@@ -45,6 +45,9 @@ def _mark_non_finite(body: Column) -> Column:
     )
 
 
+#: Key that closes the object in which a body is parsed.
+_END = "end of the body"
+
 # Strict JSON, as Python's json module reads it (bare NaN/Infinity are
 # rewritten before parsing, so non-numeric numbers need not be allowed here).
 _STRICT = {
@@ -65,6 +68,10 @@ def parse_json(body: Column) -> Column:
     only on bodies where such a token follows ``:``, ``[`` or ``,`` (a cheap
     substring test comes first).  Raw control characters are never valid
     JSON, so bodies holding the placeholder characters are parsed as they are.
+
+    The parser stops after the first complete value, so the text is parsed as
+    the value of one key with a closing key behind it: anything left over in the
+    text either hides the closing key or adds keys of its own.
     """
     maybe = F.contains(body, F.lit("NaN")) | F.contains(body, F.lit("Infinity"))
     needs_mark = (
@@ -73,7 +80,10 @@ def parse_json(body: Column) -> Column:
         & ~F.regexp_like(body, F.lit("[\u0001\u0002]"))
     )
     text = F.when(needs_mark, _mark_non_finite(body)).otherwise(body)
-    return F.from_json(text, "variant", _STRICT)
+    wrapped = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":1}}')), "variant", _STRICT)
+    whole = F.try_variant_get(wrapped, "$", "map<string,variant>")
+    closed = (F.size(whole) == 2) & F.map_contains_key(whole, F.lit(_END))
+    return F.when(closed, F.try_element_at(whole, F.lit("value")))
 
 
 def is_json_object_text(body: Column) -> Column:
@@ -100,6 +110,11 @@ def is_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
+def is_non_finite(v: Column) -> Column:
+    """True for a bare NaN or Infinity."""
+    return F.coalesce(F.startswith(F.try_variant_get(v, "$", "string"), F.lit(NUMBER_MARK)), F.lit(False))
+
+
 def _marked_text(v: Column, path: str) -> Column:
     s = F.try_variant_get(v, path, "string")
     return F.when(F.startswith(s, F.lit(NUMBER_MARK)), F.substr(s, F.lit(2)))
@@ -142,8 +157,9 @@ def int_at(v: Column, path: str) -> Column:
 
 
 def string_at(v: Column, path: str) -> Column:
-    """Text at a path; null for JSON null and absent keys."""
-    return F.try_variant_get(v, path, "string")
+    """Text at a path; null for JSON null, absent keys and a bare NaN or Infinity."""
+    text = F.try_variant_get(v, path, "string")
+    return F.when(~F.startswith(text, F.lit(NUMBER_MARK)), text)
 
 
 def bool_at(v: Column, path: str) -> Column:

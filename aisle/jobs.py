@@ -10,7 +10,6 @@ fresh folder under the session's shared work folder (see
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    return T.spread_small_input(T.page_responses(spark, root))
+    return T.page_responses(spark, root)
 
 
 def _listings(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +91,14 @@ def response_status_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejected_responses(spark: SparkSession, root: str) -> DataFrame:
-    return responses.rejected_responses(_pages(spark, root))
+    """Write rejected responses to a quarantine table and return them; accepted ones are left alone."""
+    from aisle.sinks.storage import work_folder
+    from aisle.sinks.tables import read_partitioned, write_quarantine
+
+    rejected = responses.rejected_responses(_pages(spark, root))
+    path = work_folder(spark, "quarantine")
+    write_quarantine(rejected, path)
+    return read_partitioned(spark, path, rejected.schema).select(*rejected.columns)
 
 
 def retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -349,7 +355,7 @@ def run_log_append(spark: SparkSession, root: str) -> DataFrame:
 
     path = f"{work_folder(spark, 'run_log')}/run_log"
     given = T.run_log(spark, root)
-    append_run_log(spark, path, audit.redact_run_config(given))
+    append_run_log(spark, path, given)
     stored = read_run_log(spark, path)
     latest = stored.groupBy("namespace").agg(
         F.max("run_id").alias("m"),
@@ -361,62 +367,45 @@ def run_log_append(spark: SparkSession, root: str) -> DataFrame:
         (F.col("m") + 1).alias("run_id"), F.lit(audit.STARTED).alias("run_status"), "run_config",
         F.lit("").alias("run_log"),
     )
-    append_run_log(spark, path, rows)
+    append_run_log(spark, path, audit.redact_run_config(rows))
     return read_run_log(spark, path)
 
 
-def load_overwrite(spark: SparkSession, root: str) -> DataFrame:
+def load_overwrite(spark: SparkSession, root: str, load_method: str = "overwrite") -> DataFrame:
     """Replace one table per feed W run and category with its products.
 
     Each (run, slug) goes to table ``raw_<Name>Products`` in namespace
-    ``shop_w_run<run_id>``; records are staged once so each load reads only its
-    own slice.  Returns every loaded table read back.
+    ``shop_w_run<run_id>``.  A run in which two slugs would share a table, ignoring
+    case, loads nothing.  Returns the tables read back.
     """
     from aisle.functions.names import table_name as tname
     from aisle.sinks.storage import work_folder
-    from aisle.sinks.tables import load_overwrite as load
+    from aisle.sinks.tables import load_tables
 
-    work = work_folder(spark, "load_overwrite")
     recs = records.w_records(_pages(spark, root), lambda r: [
         J.long_at(r, "$.Stockcode").alias("stockcode"),
         J.string_at(r, "$.Name").alias("name"),
-    ])
-    staged_path = f"{work}/_staged"
-    recs.select("page", "bundle_pos", "record_pos", "stockcode", "name", "run_id", "slug").write.mode(
-        "overwrite").partitionBy("run_id", "slug").parquet(staged_path)
-    staged = spark.read.schema(
-        "page int, bundle_pos int, record_pos int, stockcode bigint, name string, run_id bigint, slug string"
-    ).parquet(staged_path)
-    targets = staged.select("run_id", "slug", tname(F.col("slug")).alias("table")).distinct().orderBy(
-        "run_id", "slug").collect()
-
-    def load_one(t):
-        part = staged.where((F.col("run_id") == t["run_id"]) & (F.col("slug") == t["slug"])).select(
-            "page", "bundle_pos", "record_pos", "stockcode", "name")
-        return load(part, f"shop_w_run{t['run_id']}", t["table"], f"{work}/tables")
-
-    # Every (run, slug) table is independent: the loads run as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        loaded = list(pool.map(load_one, targets))
-    out = None
-    for part in loaded:
-        out = part if out is None else out.unionByName(part)
-    return out if out is not None else staged.select("page", "bundle_pos", "record_pos", "stockcode", "name")
+    ]).where("slug is not null")
+    rows = history.materialize(recs.select(
+        "run_id", "slug", "category_pos", "page", "bundle_pos", "record_pos", "stockcode", "name",
+        F.concat(F.lit("shop_w_run"), "run_id").alias("namespace"), tname(F.col("slug")).alias("table_name"),
+    ))
+    clashing = rows.groupBy("run_id", F.lower("table_name")).agg(
+        F.min("slug").alias("first"), F.max("slug").alias("last")).where("first != last").select("run_id").distinct()
+    for r in clashing.collect():
+        log.error("run %s loads nothing: two of its categories share a table name", r["run_id"])
+    safe = rows.join(clashing, "run_id", "left_anti").repartition("namespace", "table_name", "page")
+    loaded = load_tables(safe, f"{work_folder(spark, 'load_overwrite')}/tables", load_method)
+    return loaded.select("run_id", "table_name", "slug", "category_pos", "page", "bundle_pos", "record_pos", "stockcode", "name")
 
 
 def load_per_category(spark: SparkSession, root: str) -> DataFrame:
     """Load every run of both feeds in time order into per-(feed, slug) targets."""
-    from aisle.operators.history import run_times
-    from aisle.plans.replay import replay_loads, stage_records
+    from aisle.plans.replay import load_latest
     from aisle.sinks.storage import work_folder
 
-    pages = _pages(spark, root)
-    work = work_folder(spark, "load_per_category")
-    staged = stage_records(pages, f"{work}/_staged")
-    order = run_times(pages).orderBy("run_time", "feed", "run_id").collect()
-    loads = [(r["feed"], r["run_id"]) for r in order]
-    targets = replay_loads(staged, loads, f"{work}/targets")
-    return targets.select("feed", "slug", "source_run_id", "page", "bundle_pos", "record_pos", "product_id")
+    targets = load_latest(_pages(spark, root), f"{work_folder(spark, 'load_per_category')}/targets")
+    return targets.select("feed", "slug", "source_run_id", "category_pos", "page", "bundle_pos", "record_pos", "product_id")
 
 
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -427,40 +416,29 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_json_per_category(spark: SparkSession, root: str) -> DataFrame:
-    """Export every feed W run's bundles, one ``products1_<slug>.json`` per slug and run."""
-    from aisle.plans.exports import export_run
+    """Export every feed W run's bundles, one ``products1_<slug>.json`` per run and slug."""
+    from aisle.plans.exports import export_runs
     from aisle.sinks.storage import work_folder
 
-    pages = _pages(spark, root)
-    work = work_folder(spark, "export")
-    out = None
-    for run_id in _run_ids(pages, "W"):
-        part = export_run(pages, run_id, f"{work}/run={run_id}")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return export_runs(_pages(spark, root), work_folder(spark, "export"))
 
 
-def export_bundles_by_manifest(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
-    """Export, for every feed W run, the bundles of the categories at the head of the manifests."""
+def export_bundles_by_manifest(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    """Export, for every feed W run, the bundles of the categories that the manifests name."""
     from aisle.plans.exports import export_by_manifest
     from aisle.sinks.storage import work_folder
 
-    pages = _pages(spark, root)
-    manifests = T.manifest_files(spark, root)
-    work = work_folder(spark, "manifest_export")
-    out = None
-    for run_id in _run_ids(pages, "W"):
-        part = export_by_manifest(manifests, pages, run_id, f"{work}/run={run_id}", n)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return export_by_manifest(T.manifest_files(spark, root), _pages(spark, root), work_folder(spark, "manifest_export"), n)
 
 
 def _ingest_all(spark: SparkSession, root: str, feed: str, columns: dict[str, str]) -> DataFrame | None:
     from aisle.plans.ingest import Warehouse, ingest_runs, loaded_rows
     from aisle.sinks.storage import work_folder
+    from aisle.sinks.tables import append_run_log
 
     pages, lists = _pages(spark, root), _listings(spark, root)
     warehouse = Warehouse(work_folder(spark, f"ingest_{feed}"))
+    append_run_log(spark, warehouse.audit_log, T.run_log(spark, root))  # new ids follow those already given
     run_ids = _run_ids(pages, feed)
     configs = {r: {"extract": {"feed": feed, "landed_run_id": r}, "load": {"load_method": "overwrite"}}
                for r in run_ids}
@@ -480,9 +458,9 @@ def _ingest_all(spark: SparkSession, root: str, feed: str, columns: dict[str, st
 def ingest_catalog_w(spark: SparkSession, root: str) -> DataFrame:
     """Audited ingest of every landed feed W run, in time order; returns what each run loaded."""
     out = _ingest_all(spark, root, "W", {"stockcode": "Stockcode", "name": "Name"})
-    cols = ["table_name", "run_id", "slug", "page", "bundle_pos", "record_pos", "stockcode", "name"]
+    cols = ["table_name", "run_id", "slug", "category_pos", "page", "bundle_pos", "record_pos", "stockcode", "name"]
     if out is None:
-        return spark.createDataFrame([], "table_name string, run_id bigint, slug string, page int, "
+        return spark.createDataFrame([], "table_name string, run_id bigint, slug string, category_pos int, page int, "
                                          "bundle_pos int, record_pos int, stockcode bigint, name string")
     return out.select(*cols).withColumn("stockcode", F.col("stockcode").cast("bigint"))
 
@@ -491,9 +469,9 @@ def ingest_catalog_c(spark: SparkSession, root: str) -> DataFrame:
     """Audited ingest of every landed feed C run, in time order; returns what each run loaded."""
     out = _ingest_all(spark, root, "C", {"product_id": "id", "name": "name", "price_now": "pricing.now"})
     if out is None:
-        return spark.createDataFrame([], "table_name string, run_id bigint, slug string, page int, "
+        return spark.createDataFrame([], "table_name string, run_id bigint, slug string, category_pos int, page int, "
                                          "record_pos int, product_id bigint, name string, price_now double")
-    return out.select("table_name", "run_id", "slug", "page", "record_pos",
+    return out.select("table_name", "run_id", "slug", "category_pos", "page", "record_pos",
                       F.col("product_id").cast("bigint").alias("product_id"), "name",
                       F.col("price_now").cast("double").alias("price_now"))
 

@@ -147,6 +147,10 @@ def canonical_product(pages: DataFrame) -> DataFrame:
     )
 
 
+def _positive(price: Column) -> Column:
+    return F.when(price > 0, price)
+
+
 def canonical_tiles(pages: DataFrame) -> DataFrame:
     """Feed C product tiles mapped onto the canonical product record."""
     out = product_tiles(pages, lambda r: [
@@ -154,7 +158,7 @@ def canonical_tiles(pages: DataFrame) -> DataFrame:
         J.string_at(r, "$.name").alias("name"),
         P.capitalize_brand(J.string_at(r, "$.brand")).alias("brand"),
         P.nan_to_null(J.double_at(r, "$.pricing.now")).alias("price"),
-        F.when(J.double_at(r, "$.pricing.was") > 0, J.double_at(r, "$.pricing.was")).alias("org_price"),
+        _positive(P.nan_to_null(J.double_at(r, "$.pricing.was"))).alias("org_price"),
         J.string_at(r, "$.imageUris[0].uri").alias("image_path"),
         F.lower(J.string_at(r, "$.pricing.comparable")).alias("cup_price"),
         F.lower(J.string_at(r, "$.pricing.unit.ofMeasureUnits")).alias("unit"),

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from aisle.feeds import FEEDS, Feed
 from aisle.functions import json as J
 from aisle.functions.names import category_name, shorten_name, table_name
-from aisle.operators.audit import ERROR, COMPLETED, STARTED, next_run_id
+from aisle.operators.audit import ERROR, COMPLETED, STARTED, next_run_id, redact_run_config
 from aisle.operators.flatten import infer_column_types, leaves
 from aisle.operators.listings import counted_listings, deny_filter, kept_categories
 from aisle.operators.paging import strict_page_check
@@ -43,8 +43,7 @@ from aisle.sinks.tables import (
 
 log = logging.getLogger("aisle.ingest")
 
-LINEAGE = ["run_id", "slug", "page", "bundle_pos", "record_pos"]
-SECRET_WORDS = ("key", "password", "secret", "token")
+LINEAGE = ["run_id", "slug", "category_pos", "page", "bundle_pos", "record_pos"]
 
 
 class LoadError(RuntimeError):
@@ -77,22 +76,13 @@ class Warehouse:
         return f"{self.root}/load_receipts"
 
 
-def _redacted(config: dict) -> dict:
-    def walk(v):
-        if isinstance(v, dict):
-            return {k: ("***" if any(w in k.lower() for w in SECRET_WORDS) else walk(x)) for k, x in v.items()}
-        if isinstance(v, list):
-            return [walk(x) for x in v]
-        return v
-    return walk(config)
-
-
 def _audit_row(spark: SparkSession, namespace: str, run_id: int, status: str, config: dict,
                text: str, at: dt.datetime) -> DataFrame:
-    return spark.createDataFrame(
-        [(at, namespace, run_id, status, json.dumps(_redacted(config)), text)],
+    row = spark.createDataFrame(
+        [(at, namespace, run_id, status, json.dumps(config), text)],
         "run_timestamp timestamp, namespace string, run_id bigint, run_status string, run_config string, run_log string",
     )
+    return redact_run_config(row)
 
 
 class _Capture:
@@ -133,8 +123,8 @@ def _typed(value: Column, spark_type: str) -> Column:
     if spark_type == "boolean":
         return F.try_variant_get(value, "$", "boolean")
     if spark_type == "string":
-        return F.try_variant_get(value, "$", "string")
-    return F.when(~J.is_null(value), J.to_json(value))
+        return J.string_at(value, "$")
+    return F.when(~J.is_null(value) & ~J.is_non_finite(value), J.to_json(value))
 
 
 def column_plan(paths: list[tuple[str, str]], shorten: bool) -> list[tuple[str, str, str]]:
@@ -201,11 +191,11 @@ def stage_runs(spark: SparkSession, pages: DataFrame, listings: DataFrame, feed:
     recs = counted_records(run_pages, feed.code, project).where(F.col("_keep") & deny_filter())
     path = f"{warehouse.root}/_staging/{feed.namespace}"
     (
-        recs.select(*LINEAGE, "category_pos", table_name(F.col("slug")).alias("table_name"), "leaves")
+        recs.select(*LINEAGE, table_name(F.col("slug")).alias("table_name"), "leaves")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id", "table_name").parquet(path)
     )
-    staged = spark.read.parquet(path).join(runs, "run_id", "left_semi")
+    staged = _read_staged(spark, path).join(runs, "run_id", "left_semi")
 
     leaf_rows = staged.select("run_id", "table_name", F.explode("leaves").alias("l")).select(
         "run_id", "table_name", F.col("l.path").alias("path"), F.col("l.value").alias("value"))
@@ -227,13 +217,18 @@ def stage_runs(spark: SparkSession, pages: DataFrame, listings: DataFrame, feed:
     return StagedRuns(path, tables, paths, rows, empty, listed)
 
 
+def _read_staged(spark: SparkSession, path: str) -> DataFrame:
+    """The staged records; a partition's run id is read as the type it was written with."""
+    return spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("bigint"))
+
+
 def _write_run(spark, staged: StagedRuns, feed: Feed, run_id: int, warehouse: Warehouse,
                parallel_loads: int) -> dict:
     names = _check_table_names(staged.tables.get(run_id, []))
     plans = {t: column_plan(staged.columns.get((run_id, t), []), shorten=feed.code == "W") for t in names.values()}
     for name in sorted(staged.empty.get(run_id, [])):
-        log.info("%s df is empty", name)
-    source = spark.read.parquet(staged.path)
+        log.info("category %s has no records and is not loaded", name)
+    source = _read_staged(spark, staged.path)
 
     def write_table(slug: str) -> tuple[str, str]:
         table = names[slug]
@@ -328,22 +323,30 @@ def ingest_runs(
 ) -> list[dict]:
     """Backfill: ingest landed runs in the given order, parsing every body once.
 
-    All runs are parsed, quarantined and staged together first; then each run
-    is loaded under its own audit rows, in order, so later runs replace the
-    tables of earlier ones.  ``after_run(summary)`` is called after each run.
+    All runs are parsed, quarantined and staged together, under the audit row of
+    the first one; then each run is loaded under its own audit rows, in order, so
+    later runs replace the tables of earlier ones.  A run that must not load ends
+    as ``Error`` and the next one follows.  ``after_run(summary)`` is called after
+    each run.
     """
     feed: Feed = FEEDS[feed_code]
-    staged = stage_runs(spark, pages, listings, feed, run_ids, warehouse)
+    staged: StagedRuns | None = None
     summaries = []
     for run_id in run_ids:
         def body(run_id=run_id):
+            nonlocal staged
+            if staged is None:
+                staged = stage_runs(spark, pages, listings, feed, run_ids, warehouse)
             if run_id not in staged.listed:
                 log.error("run %s of feed %s has no accepted category listing; nothing loads", run_id, feed.code)
                 return None
             return _write_run(spark, staged, feed, run_id, warehouse, parallel_loads)
 
         config = (configs or {}).get(run_id, {})
-        summary = _audited(spark, feed, run_id, warehouse, config, clock or _now, body)
+        try:
+            summary = _audited(spark, feed, run_id, warehouse, config, clock or _now, body)
+        except LoadError as problem:
+            summary = {"feed": feed.code, "run_id": run_id, "tables": {}, "status": ERROR, "problem": str(problem)}
         if after_run:
             after_run(summary)
         summaries.append(summary)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from aisle.operators.history import (
     catalog_records, current_state, loaded_runs, merge_price_history, price_history_batch,
-    price_history_view,
+    price_history_view, run_times,
 )
 from aisle.sinks.tables import load_per_category, read_partitioned
 
@@ -51,6 +51,21 @@ def stage_records(pages: DataFrame, path: str) -> DataFrame:
     return read_partitioned(pages.sparkSession, path, schema)
 
 
+def load_latest(pages: DataFrame, target: str) -> DataFrame:
+    """Load every run of both feeds into per-(feed, slug) targets, in time order.
+
+    A target ends with the records of the last run that has any for its slug, so
+    those runs are found first and each target is written once.
+    """
+    found = catalog_records(pages).withColumn("source_run_id", F.col("run_id"))
+    order = F.struct("run_time", "run_id")
+    last = found.select("feed", "slug", "run_id").distinct().join(run_times(pages), ["feed", "run_id"]).groupBy(
+        "feed", "slug").agg(F.max_by("run_id", order).alias("run_id"))
+    batch = found.join(last, ["feed", "slug", "run_id"], "left_semi").select(*TARGET_COLUMNS)
+    load_per_category(batch.repartition("feed", "slug", "page"), target)
+    return read_partitioned(pages.sparkSession, target, TARGET_SCHEMA)
+
+
 def replay_loads(staged: DataFrame, loads: list[tuple[str, int]], target: str) -> DataFrame:
     """Apply loads in order: each replaces the targets of the slugs it has
     records for; the rest keep their rows.  Returns the targets afterwards."""

@@ -1,81 +1,48 @@
-"""JSON exports of raw bundles, one export per category slug.
+"""JSON exports of raw bundles, one export per run and category slug.
 
-Bundles are first staged as Parquet partitioned by slug in shared storage, so
-each per-slug export reads only its own partition.  Every export is a JSON
-Lines dataset named ``products1_<slug>.json`` whose lines are whole bundles:
-nested and unknown fields kept, nulls written as ``null``.
+All exports are written at once, as one dataset partitioned by run and export
+name.  An export ``products1_<slug>.json`` is JSON Lines; each line holds a
+bundle's place and the whole bundle: nested and unknown fields kept, nulls
+written as ``null``.
 """
 
 from __future__ import annotations
 
-import logging
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-log = logging.getLogger(__name__)
-
-STAGED = T.StructType([
-    T.StructField("page", T.IntegerType()),
-    T.StructField("bundle_pos", T.IntegerType()),
-    T.StructField("bundle_json", T.StringType()),
-    T.StructField("slug", T.StringType()),
-])
 
+PLACE = ["category_pos", "page", "bundle_pos"]
+_BUNDLE = ',"bundle":'
 
-def export_name(slug: str) -> str:
-    return f"products1_{slug}.json"
 
+def export_bundles(bundles: DataFrame, root: str) -> None:
+    """Write the export of every ``run_id`` and ``slug`` in ``bundles``.
 
-def export_bundles(bundles: DataFrame, root: str, parallel: int = 8) -> list[str]:
-    """Write one ``products1_<slug>.json`` export per slug with its bundles.
-
-    ``bundles`` has ``slug, page, bundle_pos, bundle_json``.  Returns the slugs
-    exported; the slug list (one entry per category) is the only thing that
-    reaches the driver.
+    ``bundles`` has ``run_id, slug, category_pos, page, bundle_pos, bundle_json``.
+    Exports of the same runs and slugs are replaced, others stay.
     """
-    spark = bundles.sparkSession
-    staged_path = f"{root}/_staged"
+    place = F.to_json(F.struct(*PLACE))
+    lines = bundles.select(
+        "run_id",
+        F.concat(F.lit("products1_"), "slug", F.lit(".json")).alias("export"),
+        F.concat(F.substr(place, F.lit(1), F.length(place) - 1), F.lit(_BUNDLE), "bundle_json", F.lit("}")).alias("value"),
+        *PLACE,
+    )
+    # A page's bundles stay together; a large category is spread over its pages.
+    spread = lines.repartition("run_id", "export", "page").sortWithinPartitions("run_id", "export", *PLACE)
     (
-        bundles.select("page", "bundle_pos", "bundle_json", "slug")
-        .repartition("slug", "page")
-        .write.mode("overwrite").partitionBy("slug").parquet(staged_path)
+        spread.select("run_id", "export", "value").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "export").text(root)
     )
-    staged = spark.read.schema(STAGED).parquet(staged_path)
-    slugs = [r.slug for r in staged.select("slug").distinct().collect()]
 
-    def write_one(slug: str) -> None:
-        part = staged.where(F.col("slug") == slug)
-        part.sortWithinPartitions("page", "bundle_pos").select("bundle_json").write.mode("overwrite").text(
-            f"{root}/{export_name(slug)}"
-        )
-        log.info("exported %s", export_name(slug))
 
-    # Each export reads only its own staged partition; they run as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(slugs)))) as pool:
-        list(pool.map(write_one, slugs))
-    return slugs
-
-
-def read_exports(spark: SparkSession, root: str, slugs: list[str]) -> DataFrame:
-    """Read the exports back as ``slug, page, bundle_pos, bundle_json``.
-
-    Export lines carry only the bundle, so positions are recovered by matching
-    each line to a staged bundle of the same slug and text (the n-th copy of a
-    text to its n-th staged copy, so repeated bundles stay repeated).
-    """
-    staged = spark.read.schema(STAGED).parquet(f"{root}/_staged")
-    lines = None
-    for slug in slugs:
-        part = spark.read.text(f"{root}/{export_name(slug)}").select(
-            F.lit(slug).alias("slug"), F.col("value").alias("bundle_json"))
-        lines = part if lines is None else lines.unionByName(part)
-    if lines is None:
-        return staged.select("slug", "page", "bundle_pos", "bundle_json").limit(0)
-    copy = Window.partitionBy("slug", "bundle_json")
-    lines = lines.withColumn("_n", F.row_number().over(copy.orderBy(F.lit(1))))
-    staged = staged.withColumn("_n", F.row_number().over(copy.orderBy("page", "bundle_pos")))
-    return lines.join(staged, ["slug", "bundle_json", "_n"], "inner").select(
-        "slug", "page", "bundle_pos", "bundle_json")
+def read_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Read all exports back: ``run_id, slug, category_pos, page, bundle_pos, bundle_json``."""
+    lines = spark.read.schema("value string, run_id bigint, export string").format("text").load(root)
+    head = F.substring_index("value", _BUNDLE, 1)
+    place = F.from_json(F.concat(head, F.lit("}")), "category_pos int, page int, bundle_pos int").alias("place")
+    start = F.length(head) + len(_BUNDLE) + 1
+    return lines.select(
+        "run_id", F.regexp_extract("export", r"(?s)^products1_(.*)\.json$", 1).alias("slug"), place,
+        F.substr("value", start, F.length("value") - start).alias("bundle_json"),
+    ).select("run_id", "slug", "place.*", "bundle_json")

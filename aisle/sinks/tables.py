@@ -44,6 +44,18 @@ def load_overwrite(df: DataFrame, namespace: str, table: str, root: str,
     return df.sparkSession.read.parquet(path)
 
 
+def load_tables(rows: DataFrame, root: str, load_method: str = "overwrite") -> DataFrame:
+    """Replace every ``namespace`` and ``table_name`` in ``rows`` at once; other tables stay.
+
+    Returns the replaced rows read back.  A load method other than ``overwrite``
+    raises before any change.
+    """
+    if load_method not in LOAD_METHODS:
+        raise ValueError(f"unknown load method {load_method!r}; expected one of {LOAD_METHODS}")
+    load_per_category(rows, root, keys=("namespace", "table_name"))
+    return read_partitioned(rows.sparkSession, root, rows.schema)
+
+
 def load_per_category(df: DataFrame, path: str, keys: tuple[str, ...] = ("feed", "slug")) -> None:
     """Replace, for every ``keys`` value present in ``df``, that target's rows.
 

@@ -24,6 +24,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def page_responses(spark: SparkSession, root: str) -> DataFrame:
+    # A body may repeat a key; the last one counts, as in Python's json.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, root, PAGE_RESPONSES)
 
 
@@ -37,22 +39,3 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
 
 def manifest_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, MANIFEST_FILES)
-
-
-PAGE_KEY = ["feed", "run_id", "category_pos", "page"]
-
-
-def spread_small_input(df: DataFrame, keys: list[str] = PAGE_KEY) -> DataFrame:
-    """Hash-partition a scan by the page key when it has fewer splits than the
-    cluster has cores.
-
-    Parsing bodies is the costly step; a small table stored as one or two row
-    groups would otherwise be parsed by one or two tasks.  Partitioning by the
-    page key also satisfies the later per-page choice, so that step needs no
-    exchange of its own.  Large inputs already have many splits and are left
-    as they are, so no extra shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)

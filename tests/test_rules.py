@@ -5,6 +5,7 @@ All rows below are made up for the tests; they only mimic the landed shape.
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from hypothesis import given, settings
@@ -275,3 +276,28 @@ def test_manifest_files_from_storage(spark):
     assert good == [(0, "/shop/browse/Bakery/", "", 1), (1, "/shop/browse/pet", "pet", None)]
     assert sum(1 for r in rows if not r.valid and r.entry_pos is None) == 1
     assert [r.slug for r in first_n_entries(files, 1).collect()] == [""]
+
+
+def test_json_bodies_are_accepted_whole_or_not_at_all(spark):
+    from aisle.sources.tables import page_responses
+
+    page_responses(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")  # readers allow repeated keys
+    expected = {
+        '{"a":1}': '{"a":1}', '{"a":1} x': None, '{"a":1}}': None, '1,"x":2': None, "": None, '{"a":': None,
+        '{"a":1,"a":2}': '{"a":2}', ' [1, NaN] ': "[1,NaN]", "null": "null",
+    }
+    rows = spark.createDataFrame([(b,) for b in expected], "body string")
+    assert {r[0]: r[1] for r in rows.select("body", J.to_json(J.parse_json(F.col("body")))).collect()} == expected
+
+
+def test_bare_nan_in_a_text_field_is_null(spark):
+    row = spark.createDataFrame([('{"a":NaN,"b":"NaN"}',)], "body string").select(J.parse_json(F.col("body")).alias("v"))
+    assert tuple(row.select(J.string_at(F.col("v"), "$.a"), J.string_at(F.col("v"), "$.b")).first()) == (None, "NaN")
+
+
+def test_objects_flatten_at_any_depth(spark):
+    from aisle.operators.flatten import leaves
+
+    body = '{"k":' * 12 + "1" + "}" * 12
+    row = spark.createDataFrame([(body,)], "body string").select(leaves(J.parse_json(F.col("body"))).alias("l"))
+    assert [leaf.path for leaf in row.first().l] == [".".join("k" * 12)]

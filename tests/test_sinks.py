@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aisle import jobs
 from aisle.operators import audit
-from aisle.plans.exports import export_run
+from aisle.plans.exports import export_runs
 from aisle.plans.replay import TARGET_SCHEMA
 from aisle.sinks.tables import append_run_log, load_overwrite, load_per_category, read_partitioned, read_run_log
 from aisle.streaming.pages import ingest_stream
@@ -63,7 +63,7 @@ def test_export_round_trip(spark):
     body = json.dumps({"Bundles": [{"Products": [{"Stockcode": 1, "X": {"y": None}}], "Name": "b0"},
                                    {"Products": None, "Extra": [1, 2]}, None]})
     pages = landed(spark, [("W", 1, 0, "bakery", 1, 1, 200, body), ("W", 1, 1, "café", 1, 1, 200, body)])
-    out = export_run(pages, 1, f"{fresh()}/export")
+    out = export_runs(pages, f"{fresh()}/export")
     got = sorted((r.slug, r.bundle_pos, json.dumps(json.loads(r.bundle_json), sort_keys=True)) for r in out.collect())
     bundles = json.loads(body)["Bundles"]
     want = sorted((s, i, json.dumps(bundles[i], sort_keys=True)) for s in ("bakery", "café") for i in (0, 1))
@@ -134,3 +134,46 @@ def test_strict_run_with_a_missing_page_logs_error_and_raises(spark):
     assert log == [(1, "Error"), (1, "Started")]
     done = ingest_run(spark, pages, lists, "W", 1, wh)
     assert done["status"] == "Completed" and done["audit_run_id"] == 2 and done["tables"] == {"raw_BakeryProducts": "bakery"}
+
+
+def tables_folder(spark, pages, log=()):
+    """A folder with made-up landed tables."""
+    root = fresh()
+    pages.write.parquet(f"{root}/page_responses.parquet")
+    spark.createDataFrame(list(log), audit.RUN_LOG_SCHEMA).write.parquet(f"{root}/run_log.parquet")
+    return root
+
+
+def test_load_overwrite_skips_runs_whose_tables_clash(spark):
+    body = json.dumps({"Bundles": [{"Products": [{"Stockcode": 1, "Name": "a"}, {"Stockcode": 1, "Name": "a"}]}]})
+    pages = landed(spark, [("W", 1, 0, "fruit-veg", 1, 1, 200, body), ("W", 1, 1, "Fruit-Veg", 1, 1, 200, body),
+                           ("W", 2, 0, "fruit-veg", 1, 1, 200, body)])
+    root = tables_folder(spark, pages)
+    rows = jobs.load_overwrite(spark, root).collect()
+    assert [(r.run_id, r.table_name, r.record_pos) for r in sorted(rows)] == [(2, "raw_FruitVegProducts", 0), (2, "raw_FruitVegProducts", 1)]
+    with pytest.raises(ValueError):
+        jobs.load_overwrite(spark, root, load_method="append")
+
+
+def test_a_target_keeps_the_last_run_that_has_it(spark):
+    def body(code):
+        return json.dumps({"Bundles": [{"Products": [{"Stockcode": code}] if code else []}]})
+
+    pages = landed(spark, [("W", 1, 0, "a", 1, 1, 200, body(1)), ("W", 1, 1, "b", 1, 1, 200, body(2)),
+                           ("W", 2, 0, "a", 1, 1, 200, body(3)), ("W", 2, 1, "b", 1, 1, 200, body(None))])
+    rows = jobs.load_per_category(spark, tables_folder(spark, pages)).collect()
+    assert sorted((r.slug, r.source_run_id, r.product_id) for r in rows) == [("a", 2, 3), ("b", 1, 2)]
+
+
+def test_appending_leaves_earlier_log_rows_as_they_are(spark):
+    config = '{"api_key": "made up for the test"}'
+    root = tables_folder(spark, landed(spark, []), [(T0, "shop_w", 4, "Started", config, "")])
+    rows = sorted(jobs.run_log_append(spark, root).collect(), key=lambda r: r.run_id)
+    assert [(r.run_id, r.run_config == config) for r in rows] == [(4, True), (5, False)]
+
+
+def test_quarantine_holds_the_rejected_responses(spark):
+    pages = landed(spark, [("W", 1, 0, "a", 1, 1, 500, None), ("W", 1, 0, "a", 1, 2, 200, '{"Bundles": []}'),
+                           ("W", 1, 0, "a", 2, 1, 200, '{"Bundles": []} x')])
+    rows = jobs.quarantine_rejected_responses(spark, tables_folder(spark, pages)).collect()
+    assert sorted((r.page, r.reason, r.recovered) for r in rows) == [(1, "http", True), (2, "bad_body", False)]
