@@ -20,8 +20,8 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from aisle.llm.tables import bounded_sample
 from aisle.llm.words import NO_LETTER, as_array, mix, split_words
 
 #: Pages that the network is trained on, at most: those whose ids hash lowest.
@@ -339,5 +339,5 @@ def extract_main_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
 
 def page_texts(pages: DataFrame, limit: int = TRAINING_PAGES) -> DataFrame:
     """Train on at most ``limit`` pages of the table and extract the main text of all of them."""
-    sample = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(limit).select("html").toArrow()
+    sample = bounded_sample(pages.where("html is not null"), "page_id", limit).select("html").toArrow()
     return extract_main_text(pages, fit_labeller(sample["html"].to_pylist()))

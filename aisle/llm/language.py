@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aisle.llm.tables import with_results
+from aisle.llm.tables import bounded_sample, with_results
 from aisle.llm.words import NO_LETTER, Words, as_array, blocks, mix, split_words
 
 #: The field is fitted on this many documents at most, those whose ids hash lowest.
@@ -164,7 +164,7 @@ def _gradient(field: LanguageField, rows: np.ndarray, wanted: np.ndarray) -> tup
 def fit_languages(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageField:
     """Fit a field on at most ``limit`` rows that have a ``text`` and a ``lang``."""
     usable = documents.where("text is not null and lang is not null")
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).select("text", "lang").toArrow()
+    sample = bounded_sample(usable, "doc_id", limit).select("text", "lang").toArrow()
     return fit_field(as_array(sample["text"]), sample["lang"].to_pylist())
 
 

@@ -27,6 +27,17 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def bounded_sample(frame: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows: those whose ``key`` hashes lowest.
+
+    The keys are chosen first, so texts of rows outside the sample never move.  The
+    chosen keys are at most ``limit`` and may be broadcast.
+    """
+    hashed = frame.where(frame[key].isNotNull()).select(frame[key].alias("chosen"))
+    chosen = hashed.orderBy(F.xxhash64("chosen"), "chosen").limit(limit).distinct()
+    return frame.join(F.broadcast(chosen), frame[key] == F.col("chosen"), "left_semi").limit(limit)
+
+
 def with_results(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], results: str) -> DataFrame:
     """Put a function's results beside all columns of the rows that it read, without a join.
 
