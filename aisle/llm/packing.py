@@ -25,7 +25,9 @@ WINDOW = 1024
 #: Tokens that are packed together; they are held in memory by one task.
 PACKED_TOKENS = 8_000_000
 #: Stretches of text whose ids a worker remembers.  The first ones it meets are mostly the frequent ones.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
+#: Stretches that are encoded at once; the vocabulary library holds far more for each than its ids.
+ENCODED_AT_ONCE = 10_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Byte-level vocabularies split text at least at these borders, so the stretches can be encoded one by one.
@@ -51,8 +53,10 @@ class Encoder:
         split = [_STRETCH.findall(text) for text in texts]
         known = self._known
         new = list(set().union(*split) - known.keys())
-        for stretch, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            known[stretch] = struct.pack(f"<{len(found)}I", *found.ids)
+        for first in range(0, len(new), ENCODED_AT_ONCE):
+            part = new[first : first + ENCODED_AT_ONCE]
+            for stretch, found in zip(part, self._tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
+                known[stretch] = struct.pack(f"<{len(found)}I", *found.ids)
         out = [b"".join(map(known.__getitem__, stretches)) for stretches in split]
         for stretch in new[: max(0, len(known) - REMEMBERED)]:
             del known[stretch]

@@ -27,7 +27,7 @@ from aisle.llm.words import NO_LETTER, Words, as_array, blocks, mix, split_words
 TRAINING_DOCUMENTS = 12_000
 #: Stems that the model may use.  A stem counts from this many toxic documents on.
 STEMS, LEAST_DOCUMENTS = 8000, 6
-_TEXT_BYTES = 4 << 20
+_TEXT_BYTES = 1 << 20
 
 #: Letters that a sign may stand for.
 LOOKALIKES = {

@@ -44,7 +44,10 @@ def running_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     np.multiply.accumulate(powers, out=powers)
     np.multiply.accumulate(scales, out=scales)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
+    sums[1:] = data
+    sums[1:] += np.uint64(1)
+    sums[1:] *= powers[:-1]
+    np.cumsum(sums, out=sums)
     return sums, scales
 
 
