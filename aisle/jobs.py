@@ -501,20 +501,22 @@ def resume_stopped_run(spark: SparkSession, root: str) -> DataFrame:
     return needed
 
 
-def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_pages(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Products of all landed pages, read as a stream; a second call with the same ``work`` folder goes on from the first."""
     from aisle.sinks.storage import work_folder
     from aisle.sources.tables import PAGE_RESPONSES, table_path
     from aisle.streaming.pages import ingest_stream
 
-    return ingest_stream(spark, table_path(root, PAGE_RESPONSES), work_folder(spark, "stream_pages"))
+    return ingest_stream(spark, table_path(root, PAGE_RESPONSES), work or work_folder(spark, "stream_pages"))
 
 
-def stream_run_monitor(spark: SparkSession, root: str) -> DataFrame:
+def stream_run_monitor(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """State of every run, read as a stream; a second call with the same ``work`` folder goes on from the first."""
     from aisle.sinks.storage import work_folder
     from aisle.sources.tables import RUN_LOG, table_path
     from aisle.streaming.runs import monitor_runs
 
-    work = work_folder(spark, "run_monitor")
+    work = work or work_folder(spark, "run_monitor")
     return monitor_runs(spark, table_path(root, RUN_LOG), f"{work}/states", f"{work}/_checkpoint")
 
 

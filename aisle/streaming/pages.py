@@ -1,23 +1,23 @@
 """Landed page responses as a stream, kept as an up-to-date product table.
 
-Each micro-batch is merged into two tables partitioned by (feed, run_id):
-``pages`` holds the counted response of every page seen so far and
-``records`` the products of those responses.  A page changes only when a
-batch brings an accepted response ranked higher by (attempt, fetched_at,
-response_id); copies rank equal and change nothing, so arrival order does not
-matter.  Only the (feed, run_id) partitions a batch touches are rewritten
-(dynamic partition overwrite, through a per-batch staging folder because a
-table cannot be overwritten while it is read).  The stream's checkpoint plus
-idempotent per-batch writes mean a restart neither loses nor repeats rows.
-Rejected responses of each batch go to a quarantine folder for that batch.
+Each micro-batch only adds files.  Its records and its page facts (the counted
+response of every page in it, empty pages too) go to folders named for that one
+write.  The product table is chosen on read: of all writes that know a page, the
+one with the highest (attempt, fetched_at, response_id) gives its records, so
+arrival order does not matter and an empty later attempt clears a page.
+
+Page facts are written last.  A batch that stopped half-way has none and counts
+for nothing; the checkpoint runs it again under a new name.  A batch that ran
+twice ranks equal to itself, and one of the two writes is chosen.  Rejected
+responses go to a quarantine table, where such a batch may show twice.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,7 @@ PAGE_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("feed", T.StringType()),
     T.StructField("run_id", T.LongType()),
+    T.StructField("write", T.StringType()),
 ])
 RECORD_SCHEMA = T.StructType([
     T.StructField("category_pos", T.IntegerType()),
@@ -47,10 +48,12 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("product_id", T.LongType()),
     T.StructField("name", T.StringType()),
     T.StructField("price", T.DoubleType()),
-    T.StructField("response_id", T.LongType()),
     T.StructField("feed", T.StringType()),
     T.StructField("run_id", T.LongType()),
+    T.StructField("write", T.StringType()),
 ])
+#: Files that one batch reads at most, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 200
 OUTPUT = ["feed", "run_id", "category_pos", "slug", "page", "bundle_pos", "record_pos", "product_id", "name", "price"]
 
 
@@ -64,69 +67,40 @@ def _project(rec: Column):
     ]
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, runs: list[tuple[str, int]]) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    cond = reduce(lambda a, b: a | b, [(F.col("feed") == f) & (F.col("run_id") == r) for f, r in runs])
-    return df.where(cond)
-
-
-def _overwrite_partitions(df: DataFrame, stage: str, target: str, schema: T.StructType) -> None:
-    df.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(stage)
-    staged = df.sparkSession.read.schema(schema).parquet(stage)
-    (
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "run_id").parquet(target)
-    )
 
 
-def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one batch of landed responses into the page and record tables."""
-    spark = batch.sparkSession
+def add_batch(batch: DataFrame, root: str) -> None:
+    """Add one batch of landed responses to the page, record and quarantine tables."""
+    write = f"write={uuid.uuid4().hex}"
     # Validate (parse) each batch once; the three uses below share it.
     batch = with_validation(batch).persist()
     try:
-        runs = [(r["feed"], r["run_id"]) for r in batch.select("feed", "run_id").distinct().collect()]
-        if not runs:
-            return
-        rejected = validated_responses(batch).where(~F.col("accepted"))
-        rejected.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-
-        new_pages = counted_page_facts(batch).select(*[f.name for f in PAGE_SCHEMA.fields])
-        old_pages = _read_or_empty(spark, f"{root}/pages", PAGE_SCHEMA, runs)
-        both = old_pages.withColumn("_src", F.lit(0)).unionByName(new_pages.withColumn("_src", F.lit(1)))
-        order = F.struct("attempt", "fetched_at", "response_id", (-F.col("_src")).alias("_old_first"))
-        w = Window.partitionBy(*PAGE_KEY)
-        best = both.withColumn("_best", F.max(order).over(w)).where(order == F.col("_best")).drop("_best")
-        best = best.persist()
-        changed = best.where(F.col("_src") == 1).select(*PAGE_KEY, "response_id")
-
-        new_recs = counted_records(batch, None, _project).where(F.col("_is_product") & deny_filter())
-        new_recs = new_recs.join(changed, [*PAGE_KEY, "response_id"], "left_semi")
-        old_recs = _read_or_empty(spark, f"{root}/records", RECORD_SCHEMA, runs)
-        kept_old = old_recs.join(changed.select(*PAGE_KEY), PAGE_KEY, "left_anti")
-        cols = [f.name for f in RECORD_SCHEMA.fields]
-        records = kept_old.select(*cols).unionByName(new_recs.select(*cols))
-
-        _overwrite_partitions(records, f"{root}/_stage/records/batch={batch_id}", f"{root}/records", RECORD_SCHEMA)
-        _overwrite_partitions(best.drop("_src"), f"{root}/_stage/pages/batch={batch_id}", f"{root}/pages", PAGE_SCHEMA)
-        best.unpersist()
+        validated_responses(batch).where(~F.col("accepted")).write.parquet(f"{root}/quarantine/{write}")
+        records = counted_records(batch, None, _project).where(F.col("_is_product") & deny_filter())
+        records.select(*[c for c in RECORD_SCHEMA.names if c != "write"]).write.parquet(f"{root}/records/{write}")
+        facts = counted_page_facts(batch)
+        facts.select(*[c for c in PAGE_SCHEMA.names if c != "write"]).write.parquet(f"{root}/pages/{write}")
     finally:
         batch.unpersist()
 
 
-def ingest_stream(spark: SparkSession, pages_path: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the stream over everything available and return the product table."""
+def ingest_stream(spark: SparkSession, pages_path: str, root: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Run the stream over everything that is new and return the product table.
+
+    ``root`` holds the tables and the checkpoint: a later call with the same folder
+    goes on where the last one ended.
+    """
     schema = spark.read.parquet(pages_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_path(pages_path))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(stream_path(pages_path))
     q = (
-        stream.writeStream.foreachBatch(lambda df, i: merge_batch(df, i, root))
+        stream.writeStream.foreachBatch(lambda df, i: add_batch(df, root))
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -136,9 +110,8 @@ def ingest_stream(spark: SparkSession, pages_path: str, root: str, max_files_per
 
 
 def product_table(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        recs = spark.read.schema(RECORD_SCHEMA).parquet(f"{root}/records")
-        recs.limit(0).collect()
-    except AnalysisException:
-        recs = spark.createDataFrame([], RECORD_SCHEMA)
-    return recs.select(*OUTPUT)
+    """Records of the latest accepted attempt of every page."""
+    pages = _read_or_empty(spark, f"{root}/pages", PAGE_SCHEMA)
+    latest = pages.groupBy(*PAGE_KEY).agg(F.max_by("write", F.struct("attempt", "fetched_at", "response_id", "write")).alias("write"))
+    records = _read_or_empty(spark, f"{root}/records", RECORD_SCHEMA)
+    return records.join(latest, [*PAGE_KEY, "write"], "left_semi").select(*OUTPUT)

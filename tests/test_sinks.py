@@ -15,7 +15,7 @@ from aisle.operators import audit
 from aisle.plans.exports import export_runs
 from aisle.plans.replay import TARGET_SCHEMA
 from aisle.sinks.tables import append_run_log, load_overwrite, load_per_category, read_partitioned, read_run_log
-from aisle.streaming.pages import ingest_stream
+from aisle.streaming.pages import add_batch, ingest_stream, product_table
 from aisle.streaming.runs import monitor_runs
 from test_rules import landed
 
@@ -85,6 +85,32 @@ def test_page_stream_ignores_arrival_order(spark):
     assert [(r.page, r.product_id) for r in got] == [(1, 2)]
 
 
+def _page(*codes: int) -> str:
+    return json.dumps({"Bundles": [{"Products": [{"Stockcode": c, "Name": "a", "InstorePrice": 1.0}]} for c in codes]})
+
+
+def test_page_stream_resumes_and_an_empty_later_attempt_clears_its_page(spark):
+    rows = landed(spark, [("W", 1, 0, "x", 1, 1, 200, _page(1)), ("W", 1, 0, "x", 2, 1, 200, _page(2)),
+                          ("W", 1, 0, "x", 1, 2, 200, _page()), ("W", 1, 0, "x", 2, 2, 500, _page(3))])
+    src = fresh()
+    rows.where("attempt = 1").coalesce(1).write.parquet(f"{src}/in")
+    first = ingest_stream(spark, f"{src}/in", f"{src}/out").collect()
+    rows.where("attempt = 2").coalesce(1).write.mode("append").parquet(f"{src}/in")
+    second = ingest_stream(spark, f"{src}/in", f"{src}/out").collect()
+    assert sorted((r.page, r.product_id) for r in first) == [(1, 1), (2, 2)]
+    assert [(r.page, r.product_id) for r in second] == [(2, 2)]
+    assert spark.read.parquet(f"{src}/out/pages").count() == 3  # the restart read the new file only
+
+
+def test_a_batch_that_runs_twice_counts_once(spark):
+    rows = landed(spark, [("W", 1, 0, "x", 1, 1, 200, _page(1, 1, 2))])
+    out = fresh()
+    assert product_table(spark, out + "/none").count() == 0
+    add_batch(rows, out)
+    add_batch(rows, out)
+    assert sorted(r.product_id for r in product_table(spark, out).collect()) == [1, 1, 2]
+
+
 def test_run_monitor_states(spark):
     log = spark.createDataFrame([
         (T0, "shop_w", 1, "Started", "{}", ""), (T0 + dt.timedelta(seconds=5), "shop_w", 1, "Completed", "{}", "x"),
