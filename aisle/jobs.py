@@ -408,11 +408,12 @@ def load_per_category(spark: SparkSession, root: str) -> DataFrame:
     return targets.select("feed", "slug", "source_run_id", "category_pos", "page", "bundle_pos", "record_pos", "product_id")
 
 
-def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+def product_price_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge all completed runs into the price history kept in ``store`` (a fresh one by default) and return it."""
     from aisle.plans.replay import price_history
     from aisle.sinks.storage import work_folder
 
-    return price_history(_pages(spark, root), T.run_log(spark, root), work_folder(spark, "price_history"))
+    return price_history(_pages(spark, root), T.run_log(spark, root), store or work_folder(spark, "price_history"))
 
 
 def export_json_per_category(spark: SparkSession, root: str) -> DataFrame:

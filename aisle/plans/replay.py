@@ -9,13 +9,15 @@ once.
 from __future__ import annotations
 
 import logging
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aisle.operators.history import (
-    catalog_records, current_state, loaded_runs, merge_price_history, price_history_batch,
+    catalog_records, current_state, merge_price_history, price_history_batch,
     price_history_view, run_times,
 )
 from aisle.sinks.tables import load_per_category, read_partitioned
@@ -98,37 +100,38 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def merge_history_table(spark: SparkSession, history_path: str | None, batch: DataFrame, out_path: str) -> DataFrame:
-    """Merge a batch of per-run prices into the stored history; writes a new
-    version at ``out_path`` (a table cannot be overwritten while it is read)."""
-    history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path) if history_path else None
-    merged = merge_price_history(history, batch)
-    merged.select(*[f.name for f in HISTORY_SCHEMA.fields]).write.mode("overwrite").parquet(out_path)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(out_path)
+VERSION_SCHEMA = "number bigint, folder string"
 
 
-def price_history(pages: DataFrame, run_log: DataFrame, root: str, runs_per_merge: list[list[tuple[str, int]]] | None = None) -> DataFrame:
-    """Upsert completed runs into the history in time order and return it.
+def _stored_version(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """Number and folder of the newest finished history; 0 and None before the first."""
+    try:
+        versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{root}/versions")
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None
+    newest = versions.orderBy(F.desc("number")).first()
+    return (newest["number"], newest["folder"]) if newest else (0, None)
 
-    ``runs_per_merge`` groups runs into merges; by default all completed runs
-    merge at once, which gives the same table as merging them one by one.
+
+def merge_history_table(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of per-run prices into the history stored in ``root`` and return the new history.
+
+    A merge writes a folder of its own and lists it in ``versions`` when it is complete, so
+    one that stops half-way changes nothing.  One writer at a time is assumed.
+    """
+    number, folder = _stored_version(spark, root)
+    history = spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/{folder}") if folder else None
+    merged, new = merge_price_history(history, batch), f"history-{uuid.uuid4().hex}"
+    merged.select(*HISTORY_SCHEMA.names).write.parquet(f"{root}/{new}")
+    spark.createDataFrame([(number + 1, new)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/{new}")
+
+
+def price_history(pages: DataFrame, run_log: DataFrame, root: str) -> DataFrame:
+    """Merge the completed runs of ``pages`` into the history stored in ``root`` and return it.
+
+    Merging a run again changes nothing, and runs may be merged one by one or together.
     """
-    spark = pages.sparkSession
-    batch = price_history_batch(pages, run_log)
-    groups = runs_per_merge or [None]
-    current = None
-    for i, group in enumerate(groups):
-        part = batch
-        if group is not None:
-            wanted = spark.createDataFrame(group, "feed string, run_id bigint")
-            part = batch.join(wanted, ["feed", "run_id"], "left_semi")
-        out = f"{root}/history_v{i}"
-        merge_history_table(spark, current, part, out)
-        current = out
-    return price_history_view(spark.read.schema(HISTORY_SCHEMA).parquet(current))
-
-
-def completed_runs_in_order(pages: DataFrame, run_log: DataFrame) -> list[tuple[str, int]]:
-    """(feed, run_id) of completed runs by time; one entry per run reaches the driver."""
-    runs = loaded_runs(pages, run_log).orderBy("run_time", "feed", "run_id").collect()
-    return [(r["feed"], r["run_id"]) for r in runs]
+    return price_history_view(merge_history_table(pages.sparkSession, root, price_history_batch(pages, run_log)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aisle import jobs
 from aisle.operators import audit
 from aisle.plans.exports import export_runs
-from aisle.plans.replay import TARGET_SCHEMA
+from aisle.plans.replay import TARGET_SCHEMA, price_history
 from aisle.sinks.tables import append_run_log, load_overwrite, load_per_category, read_partitioned, read_run_log
 from aisle.streaming.pages import add_batch, ingest_stream, product_table
 from aisle.streaming.runs import monitor_runs
@@ -111,6 +111,22 @@ def test_a_batch_that_runs_twice_counts_once(spark):
     assert sorted(r.product_id for r in product_table(spark, out).collect()) == [1, 1, 2]
 
 
+def test_price_history_grows_from_run_to_run(spark):
+    def body(price):
+        return json.dumps({"Bundles": [{"Products": [{"Stockcode": 1, "Name": "a", "InstorePrice": price}]}]})
+
+    one, two = (landed(spark, [("W", run, 0, "x", 1, 1, 200, body(price))]) for run, price in ((1, 2.0), (2, 3.0)))
+    log = spark.createDataFrame([(T0, "shop_w", run, "Completed", "{}", "") for run in (1, 2)], audit.RUN_LOG_SCHEMA)
+    store = fresh()
+
+    def merged(pages):
+        return [(r.product_id, r.last_run_id, r.last_price, r.min_price, r.runs_seen) for r in price_history(pages, log, store).collect()]
+
+    assert merged(one) == [(1, 1, 2.0, 2.0, 1)]
+    assert merged(two) == [(1, 2, 3.0, 2.0, 2)]
+    assert merged(one) == [(1, 2, 3.0, 2.0, 2)]
+
+
 def test_run_monitor_states(spark):
     log = spark.createDataFrame([
         (T0, "shop_w", 1, "Started", "{}", ""), (T0 + dt.timedelta(seconds=5), "shop_w", 1, "Completed", "{}", "x"),
