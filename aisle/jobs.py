@@ -195,12 +195,17 @@ def request_payloads(spark: SparkSession, root: str) -> DataFrame:
     return paging.request_payloads(_listings(spark, root), _pages(spark, root))
 
 
+def _product_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Product URL that each run's own configuration names: feed, run_id, base."""
+    feed = F.when(F.col("namespace") == "shop_w", "W").when(F.col("namespace") == "shop_c", "C")
+    return T.run_log(spark, root).select(
+        feed.alias("feed"), "run_id", F.get_json_object("run_config", "$.extract.product_url").alias("base")
+    ).where("feed is not null and base is not null").groupBy("feed", "run_id").agg(F.max("base").alias("base"))
+
+
 def request_urls(spark: SparkSession, root: str) -> DataFrame:
     """Feed C URLs, each run using the product URL prefix of its own configuration."""
-    log = T.run_log(spark, root)
-    bases = log.where(F.col("namespace") == "shop_c").select(
-        "run_id", F.get_json_object("run_config", "$.extract.product_url").alias("base")
-    ).where(F.col("base").isNotNull()).groupBy("run_id").agg(F.max("base").alias("base"))
+    bases = _product_urls(spark, root).where("feed = 'C'").select("run_id", "base")
     return paging.request_urls(_listings(spark, root), _pages(spark, root), bases)
 
 
@@ -319,18 +324,21 @@ def slug_from_url(spark: SparkSession, root: str) -> DataFrame:
 
 # Fetching ------------------------------------------------------------------------------------
 
-def land_responses(spark: SparkSession, root: str, transport=None, partitions: int = 8) -> DataFrame:
-    """Re-request every run's category listing and land the responses once.
+def land_responses(
+    spark: SparkSession, root: str, transport=None, headers: dict[str, str] | None = None, partitions: int = 8
+) -> DataFrame:
+    """Request every planned page of every run and land the responses once, before any parsing.
 
-    The default transport is a standard-library HTTP client with a short
-    timeout; failures land as rows with a null status and the error text.
+    The default transport is a standard-library HTTP client with a short timeout;
+    failures land as rows with a null status and the error text.  Headers and payloads
+    aren't landed, since headers may hold keys.
     """
     from aisle.sinks.storage import work_folder
-    from aisle.sources.fetch import fetch, http_transport, land, listing_requests
+    from aisle.sources.fetch import fetch, http_transport, land
 
-    requests = listing_requests(_listings(spark, root))
+    requests = paging.page_requests(_listings(spark, root), _pages(spark, root), _product_urls(spark, root), headers or {})
     fetched = fetch(requests, transport or http_transport(timeout=5.0), partitions=partitions)
-    return land(fetched.drop("headers", "payload"), work_folder(spark, "landed_listings"))
+    return land(fetched.drop("headers", "payload"), work_folder(spark, "landed_pages"))
 
 
 # Loads, exports and audited runs ---------------------------------------------------------

@@ -8,6 +8,8 @@ measured the small side at run time, and falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -158,6 +160,26 @@ def request_urls(listings: DataFrame, pages: DataFrame, base: DataFrame | str) -
     return counts.unionByName(paged)
 
 
+def page_requests(listings: DataFrame, pages: DataFrame, bases: DataFrame, headers: dict[str, str]) -> DataFrame:
+    """One HTTP request for each planned page: feed W posts a payload, feed C gets a URL.
+
+    ``bases`` gives the product URL of each ``(feed, run_id)`` as ``base``; every request
+    carries the caller's ``headers``.  A run without a product URL keeps its requests, with a
+    null URL.
+    """
+    def of(feed: str) -> DataFrame:
+        return bases.where(F.col("feed") == feed).select("run_id", "base")
+
+    sent = F.from_json(F.lit(json.dumps(headers)), "map<string,string>").alias("headers")
+    posts = request_payloads(listings, pages).drop("url").join(of("W"), "run_id", "left").select(
+        F.lit("W").alias("feed"), "run_id", "category_pos", "page", F.lit("POST").alias("method"),
+        F.col("base").alias("url"), sent, F.col("payload_json").alias("payload"))
+    gets = request_urls(listings, pages, of("C")).where("page is not null").select(
+        F.lit("C").alias("feed"), "run_id", "category_pos", "page", F.lit("GET").alias("method"),
+        "url", sent, F.lit(None).cast("string").alias("payload"))
+    return posts.unionByName(gets)
+
+
 def request_count_estimate(listings: DataFrame, pages: DataFrame) -> DataFrame:
     """Requests the sequential design makes, 1 + sum(1 + pages), against requests landed."""
     counts = page_count(listings, pages)

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from aisle import jobs
 from aisle.functions import json as J
 from aisle.functions import names as N
 from aisle.functions import product as P
@@ -234,6 +235,20 @@ def test_union_by_name_pads_and_keeps_repeats(spark):
         [("1", "x", None), ("1", "x", None), ("2", None, 5), ("3", None, 7)], key=str)
 
 
+def test_every_planned_page_is_requested_once_with_the_callers_headers(spark, data_dir):
+    def transport(method, url, headers, payload):
+        # A made-up server that repeats what it was sent.
+        page = json.loads(payload)["pageNumber"] if method == "POST" else int(url.split("page=")[1].split("&")[0])
+        return 200, json.dumps([headers["x-key"], page]), None
+
+    folder = f"{data_dir}/sf0.001"
+    got = jobs.land_responses(spark, folder, transport, {"x-key": "k"}).collect()
+    key = ("feed", "run_id", "category_pos", "page")
+    plan = jobs.page_plan(spark, folder).select(*key).collect()
+    assert plan and sorted(tuple(r[c] for c in key) for r in got) == sorted(map(tuple, plan))
+    assert all(r.status == 200 and json.loads(r.body) == ["k", r.page] for r in got)
+
+
 def test_fetch_lands_status_body_and_errors(spark):
     from aisle.sources.fetch import fetch
 
