@@ -25,7 +25,7 @@ from aisle.llm.words import NO_LETTER, Words, as_array, blocks, mix, split_words
 TRAINING_DOCUMENTS = 6000
 UNKNOWN = "und"
 _TABLE_BITS = 17
-_TEXT_BYTES = 4 << 20
+_TEXT_BYTES = 2 << 20
 _SEQUENCE = 48  # words in a training sequence
 _FEATURES = 8  # of each word
 
@@ -173,15 +173,16 @@ def _identify(field: LanguageField):
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = _lowered(batch.column(1))
-            for first, last in blocks(texts, _TEXT_BYTES):
-                words = split_words(texts, first, last, NO_LETTER)
+            whole = as_array(batch.column(1))
+            for first, last in blocks(whole, _TEXT_BYTES):
+                texts = _lowered(whole[first:last])
+                words = split_words(texts, 0, len(texts), NO_LETTER)
                 shares = field.shares(word_features(words), words.first)
                 # Other characters than ASCII may be letters or not; only texts without an ASCII letter need a look.
                 plain = np.concatenate([[0], np.cumsum(words.data[words.start] < 128)])[words.first]
                 lettered = np.diff(plain) > 0
                 for text in np.flatnonzero(~lettered):
-                    lettered[text] = any(map(str.isalpha, texts[first + int(text)].as_py()))
+                    lettered[text] = any(map(str.isalpha, texts[int(text)].as_py()))
                 lettered &= len(field.languages) > 0
                 best = shares.argmax(axis=1) if shares.size else np.zeros(len(shares), np.int64)
                 names = [field.languages[b] if ok else UNKNOWN for b, ok in zip(best.tolist(), lettered.tolist(), strict=True)]
