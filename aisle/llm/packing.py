@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -140,23 +140,22 @@ def pack(sizes: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarra
 
 
 def _pack_partition(tokenizer: str, window: int, end_id: int):
-    def packed(ids: list[bytes], keys: list[pa.Array], first_sequence: int) -> tuple[pa.RecordBatch, int]:
+    def packed(ids: list[bytes], keys: list[pa.Array], first_sequence: int, rows: int = 2000) -> Generator[pa.RecordBatch, None, int]:
+        """Yield the pieces of documents with the given ids, some rows at a time, and return the next free sequence."""
         sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-        document, start, length, sequence, offset = pack(sizes, window)
-        places = zip(document.tolist(), (4 * start).tolist(), (4 * (start + length)).tolist(), strict=True)
-        tokens = pa.array([ids[d][a:b] for d, a, b in places], pa.large_binary())
-        columns = [
-            pa.concat_arrays(keys).take(pa.array(document)), pa.array(start), pa.array(length), tokens,
-            pa.array(sizes[document]), pa.array(sequence + first_sequence), pa.array(offset),
-        ]
-        names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-        return pa.RecordBatch.from_arrays(columns, names), first_sequence + int(sequence.max(initial=-1)) + 1
-
-    def pieces(batch: pa.RecordBatch, rows: int = 2000) -> Iterator[pa.RecordBatch]:
-        for first in range(0, len(batch), rows):
-            part = batch.slice(first, rows)
-            place = part.schema.get_field_index("ids")
-            yield part.set_column(place, "ids", part.column(place).cast(pa.binary()))
+        pieces, names = pack(sizes, window), pa.concat_arrays(keys)
+        for first in range(0, len(pieces[0]), rows):
+            document, start, length, sequence, offset = (column[first : first + rows] for column in pieces)
+            places = zip(document.tolist(), (4 * start).tolist(), (4 * (start + length)).tolist(), strict=True)
+            columns = [
+                names.take(pa.array(document)), pa.array(start), pa.array(length),
+                pa.array([ids[d][a:b] for d, a, b in places], pa.binary()),
+                pa.array(sizes[document]), pa.array(sequence + first_sequence), pa.array(offset),
+            ]
+            yield pa.RecordBatch.from_arrays(
+                columns, ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+            )
+        return first_sequence + int(pieces[3].max(initial=-1)) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, end = encoder(tokenizer), int(end_id).to_bytes(4, "little")
@@ -171,11 +170,10 @@ def _pack_partition(tokenizer: str, window: int, end_id: int):
                 ids, held = ids + new, held + sum(map(len, new)) // 4
                 keys.append(batch.column(0)[first:last])
                 if held >= PACKED_TOKENS:
-                    out, sequence = packed(ids, keys, sequence)
-                    yield from pieces(out)
+                    sequence = yield from packed(ids, keys, sequence)
                     ids, keys, held = [], [], 0
         if ids:
-            yield from pieces(packed(ids, keys, sequence)[0])
+            yield from packed(ids, keys, sequence)
 
     return run
 
