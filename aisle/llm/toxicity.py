@@ -23,8 +23,12 @@ from aisle.llm.language import _lowered, held_out
 from aisle.llm.tables import with_results, written
 from aisle.llm.words import NO_LETTER, Words, as_array, blocks, mix, split_words, text_offsets
 
-#: Labelled documents that the model is fitted on, at most: those whose ids hash lowest.
+#: Labelled documents that the model is fitted on, at most: of each kind those whose ids hash lowest.
 TRAINING_DOCUMENTS = 12_000
+#: Part of them that is kept for toxic documents where these are rarer.
+TOXIC_PART = 0.1
+#: Log-odds of a text when no stem is known to tell anything: a score of 0.1 at most.
+UNTOLD = math.log(1 / 9)
 #: Stems that the model may use.  A stem counts from this many toxic documents on.
 STEMS, LEAST_DOCUMENTS = 8000, 6
 _TEXT_BYTES = 1 << 20
@@ -125,7 +129,7 @@ class ToxicityModel:
     characters: CharacterModel
     stems: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # sorted
     weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    bias: float = 0.0
+    bias: float = UNTOLD
 
     def restored(self, texts: pa.Array, first: int, last: int, words: Words, known: dict[str, str]) -> pa.Array:
         """Restored words of each text, one after another.  Only texts with a sign of disguise are searched."""
@@ -217,40 +221,63 @@ def _match_stems(model: ToxicityModel):
     return match
 
 
+def _choose(labels: DataFrame, limit: int) -> tuple[DataFrame, float]:
+    """At most ``limit`` labels, and how many times more other labels than toxic ones each chosen one stands for."""
+    totals = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    toxic, other = totals.get(1, 0), totals.get(0, 0)
+    share = max(TOXIC_PART, toxic / max(toxic + other, 1))
+    of_toxic = min(toxic, math.ceil(limit * share))
+    of_other = min(other, limit - of_toxic)
+    ordered = F.xxhash64("doc_id"), F.col("doc_id")
+    chosen = [labels.where(F.col("toxic") == kind).orderBy(*ordered).limit(n) for kind, n in ((1, of_toxic), (0, of_other))]
+    return chosen[0].unionByName(chosen[1]), (other / max(of_other, 1)) / (toxic / of_toxic) if toxic and other else 1.0
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fit a model on at most ``limit`` rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
+    Toxic and other labels are sampled apart, so rare toxic documents are learned from in a
+    table of any size; the others then count as many times as they were thinned out more.
     Stems that occur mostly in toxic documents are picked by their counts, then weighted
-    by logistic regression.  Without labelled rows of both kinds every text scores the same.
+    by logistic regression.  Where no stem tells toxic documents from others, every text
+    scores the share of toxic labels, and 0.1 at most.
     """
     model = ToxicityModel(fit_characters(documents))
-    chosen = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(limit)
+    usable = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    chosen, stands_for = _choose(usable, limit)
     texts = documents.select(documents["doc_id"].alias("id"), documents["text"].alias("text")).where("text is not null")
     labelled = written(texts.join(F.broadcast(chosen), F.col("id") == F.col("doc_id")).select("text", "toxic").distinct(), "labelled")
     spread = labelled.repartition(int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = spread.mapInArrow(_count_stems(model), "stem long, toxic long, other long")
+    other = F.col("other") * stands_for
     telling = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(
-        (F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") > F.col("other"))
+        (F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") > other)
     )
-    stems = [r["stem"] for r in telling.orderBy(F.desc(F.col("toxic") - F.col("other")), "stem").limit(STEMS).collect()]
+    stems = [r["stem"] for r in telling.orderBy(F.desc(F.col("toxic") - other), "stem").limit(STEMS).collect()]
     model.stems = np.sort(np.array(stems, dtype=np.int64))
     if stems:
         rows = spread.mapInArrow(_match_stems(model), "toxic int, stems array<int>").toArrow()
         places = rows["stems"].combine_chunks()
         places = places if isinstance(places, pa.Array) else pa.concat_arrays(places.chunks)
         document = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy(zero_copy_only=False))
-        model.weights, model.bias = _regress(document, places.flatten().to_numpy(), rows["toxic"].to_numpy(), len(stems))
+        toxic = rows["toxic"].to_numpy()
+        model.weights, model.bias = _regress(document, places.flatten().to_numpy(), toxic, len(stems), np.where(toxic == 1, 1.0, stands_for))
+    else:
+        totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+        model.bias = min(UNTOLD, math.log((totals.get(1, 0) + 0.1) / (totals.get(0, 0) * stands_for + 0.9)))
     return model
 
 
-def _regress(document: np.ndarray, stem: np.ndarray, toxic: np.ndarray, stems: int) -> tuple[np.ndarray, float]:
-    """Weights and bias of a ridge-penalised logistic regression on which stems a document has."""
-    weights, bias = np.zeros(stems), math.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))
+def _regress(document: np.ndarray, stem: np.ndarray, toxic: np.ndarray, stems: int, counts: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias of a ridge-penalised logistic regression on which stems a document has.
+
+    ``counts`` says how many times each document counts.
+    """
+    weights, bias = np.zeros(stems), math.log((counts[toxic == 1].sum() + 1) / (counts[toxic == 0].sum() + 1))
     squares, bias_square = np.full(stems, 1e-8), 1e-8
     for _ in range(400):
         total = bias + np.bincount(document, weights[stem], len(toxic))
-        error = 1 / (1 + np.exp(-np.clip(total, -40, 40))) - toxic
+        error = counts * (1 / (1 + np.exp(-np.clip(total, -40, 40))) - toxic)
         slope = np.bincount(stem, error[document], stems) + 0.05 * weights
         squares += slope**2
         weights -= 0.5 * slope / np.sqrt(squares)

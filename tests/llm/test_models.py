@@ -77,7 +77,16 @@ def test_disguised_insults_are_restored_and_scored(spark, insults, odd):
     scored = toxicity.score_toxicity(odd, model).collect()
     assert len(scored) == 7 and all(0 <= r.score < 0.5 for r in scored)
     none = toxicity.fit_toxicity(insults, insults.where("false"))
-    assert {round(r.score, 3) for r in toxicity.score_toxicity(odd, none).collect()} == {0.5}
+    assert {round(r.score, 3) for r in toxicity.score_toxicity(odd, none).collect()} == {0.1}
+    few = toxicity.fit_toxicity(insults, insults.where("doc_id < 20"))  # four toxic texts: no stem is in six
+    assert all(r.score < 0.2 for r in toxicity.score_toxicity(odd, few).collect())
+
+
+def test_rare_insults_are_learned_from_a_small_sample(spark, insults):
+    rare = insults.where("toxic = 0 or doc_id < 100")  # 20 of 500
+    model = toxicity.fit_toxicity(rare, rare, limit=200)
+    scores = model.scores(pa.array(["people walk snorkwit along", "people walk along"]), 0, 2, {})
+    assert scores[0] >= 0.5 > scores[1]
 
 
 def test_held_out_toxicity(spark, root):
