@@ -17,8 +17,13 @@ from aisle.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
+    """Drop documents without a language: null texts and texts without a letter.
+
+    Where no document names its language, none can be learned, and all texts with a letter stay.
+    """
     field = language.fit_languages(docs)
+    if not field.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     return language.with_languages(docs, field).where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from aisle.llm import extraction, language, toxicity
 from aisle.sources.tables import read_table
+from corpus_pipeline import keep_known_languages
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +33,12 @@ def test_held_out_languages(spark, root, odd):
     assert {r.lang_pred for r in language.identify_languages(odd, empty).collect()} == {"und"}
 
 
+def test_texts_stay_where_no_language_is_known(spark, odd):
+    unnamed = odd.selectExpr("*", "cast(null as string) as lang")
+    kept = keep_known_languages(spark, unnamed, "").collect()
+    assert sorted(r.text for r in kept) == ["the of and", "日本", "日本"]
+
+
 def test_code_switched_words_are_told_apart():
     texts = pa.array(["aba bab abba baba " * 30, "xyx yxy xyyx yxyx " * 30] * 40)
     field = language.fit_field(texts, ["one", "two"] * 40)
