@@ -4,7 +4,7 @@ A linear-chain conditional random field labels every word.  A word's features ar
 first and last letters, an n-gram from its middle and the word itself; transitions
 between languages are learned from texts that are spliced together.  Forward-backward
 gives each word a probability for each language, and a text's language is the one with
-the largest share of its words.
+the largest share of its words.  In scripts without spaces every character is a word.
 """
 
 from __future__ import annotations
@@ -18,16 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aisle.llm.tables import bounded_sample, with_results
+from aisle.llm.tables import with_results
 from aisle.llm.words import NO_LETTER, Words, as_array, blocks, mix, split_words
 
-#: The field is fitted on this many documents at most, those whose ids hash lowest.
+#: The field is fitted on about this many documents at most, shared out evenly among the languages.
 TRAINING_DOCUMENTS = 6000
 UNKNOWN = "und"
 _TABLE_BITS = 17
 _TEXT_BYTES = 2 << 20
-_SEQUENCE = 48  # words in a training sequence
+_SEQUENCE = 48  # words in a training sequence, at most
 _FEATURES = 8  # of each word
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
 
 
 def word_features(words: Words) -> np.ndarray:
@@ -45,6 +46,11 @@ def _lowered(column: pa.Array) -> pa.Array:
     return as_array(pc.utf8_lower(as_array(column)))
 
 
+def _spaced(texts: pa.Array) -> pa.Array:
+    """Lower-cased texts with the characters of scripts without spaces set apart."""
+    return as_array(pc.replace_substring_regex(_lowered(texts), _UNSPACED, r" \1 "))
+
+
 @dataclass
 class LanguageField:
     """A fitted field: languages, weights of features, and scores of transitions."""
@@ -92,25 +98,33 @@ class LanguageField:
         return out
 
 
-def _sequences(texts: pa.Array, labels: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Feature rows and labels of training sequences; half of them switch language on the way."""
+def _sequences(texts: pa.Array, labels: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature rows, labels and lengths of training sequences; a quarter of them switch language on the way.
+
+    Shorter texts are padded at the end.
+    """
     features, marks = [], []
     for first, last in blocks(texts, _TEXT_BYTES):
-        words = split_words(texts, first, last, NO_LETTER)
+        words = split_words(_spaced(texts[first:last]), 0, last - first, NO_LETTER)
         rows, n = word_features(words), np.diff(words.first)
-        for text in np.flatnonzero(n >= _SEQUENCE):
+        for text in np.flatnonzero(n):
             for _ in range(2):
-                begin = words.first[text] + int(rng.integers(0, n[text] - _SEQUENCE + 1))
-                features.append(rows[begin : begin + _SEQUENCE])
+                begin = words.first[text] + int(rng.integers(0, max(n[text] - _SEQUENCE, 0) + 1))
+                features.append(rows[begin : min(begin + _SEQUENCE, words.first[text + 1])].copy())
                 marks.append(labels[first + text])
-    stacked = np.array(features, dtype=np.int32).reshape(len(features), _SEQUENCE, _FEATURES)
-    labelled = np.repeat(np.array(marks, dtype=np.int64)[:, None], _SEQUENCE, axis=1)
-    order = rng.permutation(len(stacked))
-    stacked, labelled = stacked[order], labelled[order]
-    for row in range(0, len(stacked) - 1, 4):
-        cut = int(rng.integers(8, _SEQUENCE - 8))
-        stacked[row, cut:], labelled[row, cut:] = stacked[row + 1, cut:], labelled[row + 1, cut:]
-    return stacked, labelled
+    stacked = np.zeros((len(features), _SEQUENCE, _FEATURES), dtype=np.int32)
+    labelled, lengths = np.zeros((len(features), _SEQUENCE), dtype=np.int64), np.zeros(len(features), dtype=np.int64)
+    order = rng.permutation(len(features))
+    for row, own in enumerate(order.tolist()):
+        parts = [(features[own], marks[own])]
+        if row % 4 == 0 and row + 1 < len(order):
+            after = int(order[row + 1])
+            cut = min(int(rng.integers(8, _SEQUENCE - 8)), len(features[own]))
+            parts = [(features[own][:cut], marks[own]), (features[after][cut - _SEQUENCE :], marks[after])]
+        for words_of_part, mark in parts:
+            begin, end = lengths[row], lengths[row] + len(words_of_part)
+            stacked[row, begin:end], labelled[row, begin:end], lengths[row] = words_of_part, mark, end
+    return stacked, labelled, lengths
 
 
 def fit_field(texts: pa.Array, languages: list[str], passes: int = 3, batch: int = 128, rate: float = 0.15) -> LanguageField:
@@ -118,7 +132,7 @@ def fit_field(texts: pa.Array, languages: list[str], passes: int = 3, batch: int
     names = sorted(set(languages))
     size, rng = max(len(names), 1), np.random.default_rng(7)
     known = {name: place for place, name in enumerate(names)}
-    features, labels = _sequences(_lowered(texts), np.array([known[x] for x in languages], dtype=np.int64), rng)
+    features, labels, lengths = _sequences(as_array(texts), np.array([known[x] for x in languages], dtype=np.int64), rng)
     field = LanguageField(names, np.zeros((1 << _TABLE_BITS, size), np.float32), np.zeros((size, size)))
     squares, move_squares = np.full(field.weights.shape, 1e-6, np.float32), np.full((size, size), 1e-6)
     for _ in range(passes):
@@ -126,7 +140,7 @@ def fit_field(texts: pa.Array, languages: list[str], passes: int = 3, batch: int
             if not len(part):
                 continue
             rows, wanted = features[part], np.eye(size)[labels[part]]
-            slope, move_slope = _gradient(field, rows, wanted)
+            slope, move_slope = _gradient(field, rows, wanted, lengths[part])
             flat = rows.reshape(-1, rows.shape[2])
             touched, where = np.unique(flat, return_inverse=True)
             change = np.zeros((len(touched), size))
@@ -140,9 +154,10 @@ def fit_field(texts: pa.Array, languages: list[str], passes: int = 3, batch: int
     return field
 
 
-def _gradient(field: LanguageField, rows: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slope of the mean negative log-likelihood by emission scores and by transitions."""
+def _gradient(field: LanguageField, rows: np.ndarray, wanted: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slope of the mean negative log-likelihood by emission scores and by transitions; padding has none."""
     texts, length, _ = rows.shape
+    inside = np.arange(length) < lengths[:, None]
     emitted = field.emissions(rows.reshape(texts * length, -1)).reshape(texts, length, -1).astype(np.float64) + 1e-30
     moves = np.exp(field.transitions)
     forward, after = np.empty_like(emitted), np.ones_like(emitted)
@@ -151,20 +166,36 @@ def _gradient(field: LanguageField, rows: np.ndarray, wanted: np.ndarray) -> tup
         forward[:, step] = state / state.sum(axis=1, keepdims=True)
     for step in range(length - 2, -1, -1):
         state = (after[:, step + 1] * emitted[:, step + 1]) @ moves.T
-        after[:, step] = state / state.sum(axis=1, keepdims=True)
+        after[:, step] = np.where(inside[:, step + 1, None], state / state.sum(axis=1, keepdims=True), 1.0)
     marginal = forward * after
     marginal /= marginal.sum(axis=2, keepdims=True)
     pairs = forward[:, :-1, :, None] * moves * (emitted * after)[:, 1:, None, :]
     pairs /= pairs.sum(axis=(2, 3), keepdims=True)
     true = wanted[:, :-1, :, None] * wanted[:, 1:, None, :]
-    slope = (marginal - wanted).reshape(texts * length, -1) / texts
-    return slope, (pairs - true).sum(axis=(0, 1)) / texts
+    slope = ((marginal - wanted) * inside[:, :, None]).reshape(texts * length, -1) / texts
+    return slope, ((pairs - true) * inside[:, 1:, None, None]).sum(axis=(0, 1)) / texts
+
+
+def _sample(usable: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` rows at most.  What a rare language leaves of its even part goes to the others.
+
+    A row is taken by its own hash, so nothing is sorted and no language is gathered in one task.
+    """
+    totals = sorted((r["count"], r["lang"]) for r in usable.groupBy("lang").count().collect())
+    left, shares = limit, []
+    for place, (count, lang) in enumerate(totals):
+        part = min(count, max(1, left // (len(totals) - place)))
+        left -= part
+        shares.append((lang, part / count))
+    known = usable.sparkSession.createDataFrame(shares, "known_lang string, part double")
+    chance = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) / F.lit(2.0**63)
+    return usable.join(F.broadcast(known), usable["lang"] == F.col("known_lang")).where((F.col("part") == 1) | (chance < F.col("part")))
 
 
 def fit_languages(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageField:
-    """Fit a field on at most ``limit`` rows that have a ``text`` and a ``lang``."""
-    usable = documents.where("text is not null and lang is not null")
-    sample = bounded_sample(usable, "doc_id", limit).select("text", "lang").toArrow()
+    """Fit a field on about ``limit`` rows at most that have a ``text`` and a ``lang``, from all languages."""
+    usable = documents.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    sample = _sample(usable, limit).select("text", "lang").toArrow()
     return fit_field(as_array(sample["text"]), sample["lang"].to_pylist())
 
 
@@ -175,7 +206,7 @@ def _identify(field: LanguageField):
         for batch in batches:
             whole = as_array(batch.column(1))
             for first, last in blocks(whole, _TEXT_BYTES):
-                texts = _lowered(whole[first:last])
+                texts = _spaced(whole[first:last])
                 words = split_words(texts, 0, len(texts), NO_LETTER)
                 shares = field.shares(word_features(words), words.first)
                 # Other characters than ASCII may be letters or not; only texts without an ASCII letter need a look.

@@ -33,6 +33,20 @@ def test_held_out_languages(spark, root, odd):
     assert {r.lang_pred for r in language.identify_languages(odd, empty).collect()} == {"und"}
 
 
+def test_short_rare_and_unspaced_languages_are_learned(spark):
+    rng = np.random.default_rng(5)
+    words = {"one": "aba bab abba baba".split(), "two": "xyx yxy xyyx yxyx".split(), "zh": list("山水火木人口"), "ja": list("のはをにたる")}
+    rows = []
+    for k in range(1000):  # made-up texts: "two" is rare and short, "zh" and "ja" have no spaces
+        lang = "two" if k % 50 == 0 else ("one", "one", "one", "zh", "ja")[k % 5]
+        rows.append((k, ("" if lang in ("zh", "ja") else " ").join(rng.choice(words[lang], 6 if lang == "two" else 60)), lang))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    field = language.fit_languages(documents, limit=200)
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(documents, field).collect()}
+    assert np.mean([found[k] == lang for k, _, lang in rows]) > 0.99
+    assert all(found[k] == "two" for k, _, lang in rows if lang == "two")
+
+
 def test_texts_stay_where_no_language_is_known(spark, odd):
     unnamed = odd.selectExpr("*", "cast(null as string) as lang")
     kept = keep_known_languages(spark, unnamed, "").collect()
