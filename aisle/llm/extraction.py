@@ -26,7 +26,9 @@ from aisle.llm.words import NO_LETTER, as_array, mix, split_words
 
 #: Pages that the network is trained on, at most: those whose ids hash lowest.
 TRAINING_PAGES = 1000
-PATH_SIZE, WORD_SIZE, FACTS, HIDDEN = 512, 32, 4, 16
+#: Dressed pages among them, at least.
+DRESSED_PAGES = 1000
+PATH_SIZE, WORD_SIZE, FACTS, HIDDEN = 2048, 32, 4, 16
 PAGES_AT_ONCE = 256
 
 _MARKUP = re.compile(
@@ -257,8 +259,9 @@ def _dressed(texts: list[str], rng: np.random.Generator) -> str:
         return element(start, "".join(f"<{tag}>{_OTHER}{' '.join(t.split()[:12]) if short else t}</{tag}>" for t in some(count)))
 
     body = [f"<h1>{_MAIN}{some(1)[0]}</h1>"] if rng.random() < 0.8 else []
+    plain = rng.random() < 0.5  # nothing but paragraphs
     for text in some(int(rng.integers(1, 12))):
-        tag = ("p", "p", "p", "p", "h2", "blockquote", "li", "div", "pre")[int(rng.integers(9))]
+        tag = "p" if plain else ("p", "p", "p", "p", "h2", "blockquote", "li", "div", "pre")[int(rng.integers(9))]
         body.append(f"<{tag}>{_MAIN}{text}</{tag}>")
         if rng.random() < 0.06:
             body.append(other(("advert", "notice", "sidebar", "form", "comments")[int(rng.integers(5))]))
@@ -276,14 +279,22 @@ def _dressed(texts: list[str], rng: np.random.Generator) -> str:
 
 
 def training_pages(sources: list[str], seed: int = 5) -> list[tuple[Page, np.ndarray]]:
-    """Pages with a mark for each block: those that have an ``article`` element, and dressed ones."""
-    rng, out, texts = np.random.default_rng(seed), [], []
+    """Pages with a mark for each block: those that have an ``article`` element, and dressed ones.
+
+    Dressed pages take their texts from articles, and from paragraphs of pages without an
+    ``article`` element; where there are neither, from any block.
+    """
+    rng, out, texts, rest = np.random.default_rng(seed), [], [], []
     for page in map(read_page, sources):
         inside = np.array([any(e.split(" ")[0] == "article" for e in path) for path in page.paths], dtype=bool)
         if inside.any():
             out.append((page, inside))
             texts += [text for text, main in zip(page.texts, inside.tolist(), strict=True) if main]
-    for _ in range(len(out)):
+        else:
+            texts += [text for text, path in zip(page.texts, page.paths, strict=True) if path and path[-1].split(" ")[0] == "p"]
+            rest += page.texts
+    texts = texts or rest or ["text"]
+    for _ in range(max(len(out), DRESSED_PAGES)):
         page = read_page(_dressed(texts, rng))
         marks = np.array([text.startswith(_MAIN) for text in page.texts], dtype=bool)
         page.texts = [text.lstrip(_MAIN + _OTHER) for text in page.texts]
@@ -292,7 +303,7 @@ def training_pages(sources: list[str], seed: int = 5) -> list[tuple[Page, np.nda
 
 
 def fit_labeller(sources: list[str], passes: int = 4, batch: int = 32, rate: float = 0.02) -> BlockLabeller:
-    """Train the network with Adam; a sample without any ``article`` element gives an untrained one."""
+    """Train the network with Adam, on dressed pages alone if no page has an ``article`` element."""
     model, samples, rng = BlockLabeller.fresh(), training_pages(sources), np.random.default_rng(11)
     weights = [model.path, model.rest, model.state, model.out]
     means, squares, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0

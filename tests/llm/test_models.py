@@ -134,6 +134,21 @@ def test_main_text_of_pages(spark, root, odd):
     assert extraction.page_texts(odd_pages.where("false")).count() == 0
 
 
+def test_pages_without_article_elements_train_the_network():
+    rng = np.random.default_rng(6)
+    some = "the garden grows green plants under warm sunlight while people walk along quiet roads".split()
+    sources, stories = [], []
+    for _ in range(60):
+        story = [" ".join(rng.choice(some, 40)) for _ in range(4)]
+        menu = "".join(f'<li><a href="/">{word}</a></li>' for word in rng.choice(some, 4))
+        body = "".join(f"<p>{text}</p>" for text in story)
+        page = f'<div class="menu">{menu}</div><div class="post-content">{body}</div><div class="footer"><p>all rights</p></div>'
+        sources.append(f"<html><head><title>site</title></head><body>{page}</body></html>")
+        stories.append(story)
+    found = extraction.fit_labeller(sources).main_text(sources)
+    assert np.mean([a == b for a, b in zip(found, stories, strict=True)]) > 0.9
+
+
 def test_blocks_of_a_page():
     page = extraction.read_page("<div class='x'><h1>A&nbsp; b</h1><p>one <b>two</b>\n three<br>four<p>five</div><style>no</style><li><a href='/'>six</a>")
     assert page.texts == ["A b", "one two three four", "five", "six"]
