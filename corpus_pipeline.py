@@ -20,6 +20,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without a language: null texts and texts without a letter.
 
     Where no document names its language, none can be learned, and all texts with a letter stay.
+    Which language is found, and how surely, drops nothing.
     """
     field = language.fit_languages(docs)
     if not field.languages:
