@@ -72,6 +72,11 @@ def membership(hashes: DataFrame, bits: int = MEMBERSHIP_BITS) -> DataFrame:
     return hashes.groupBy(_word(value, bits).alias("member_word")).agg(F.bit_or(_bit(value)).alias("member_bits"))
 
 
+def membership_place(value: Column, bits: int = MEMBERSHIP_BITS) -> tuple[Column, Column]:
+    """Key of the membership row that a hash falls in, and its bit there."""
+    return _word(value, bits), _bit(value)
+
+
 def possible_members(frame: DataFrame, value: Column, table: DataFrame, bits: int = MEMBERSHIP_BITS) -> DataFrame:
     """Rows of ``frame`` whose 64-bit hash ``value`` may be in a membership table."""
     marked = frame.select(F.struct("*").alias("row"), value.alias("value"))
