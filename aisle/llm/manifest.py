@@ -5,7 +5,7 @@ and the languages' roots make the dataset's root in the same way.  A row's proof
 of nodes beside its path.  With it anyone can recompute the root from that row alone, so a
 changed row shows without reading the rest.
 
-The trees are cut into superblocks of five levels.  One pass reduces every superblock to its
+The trees are cut into superblocks of four levels.  One pass reduces every superblock to its
 top node; the tops are leaves of an outer tree that is treated the same way, until one node
 is left.  Then the leaves and the outer nodes that their proofs need are cogrouped by
 superblock, where the local levels are built again, proofs are completed and rows are folded
@@ -25,8 +25,8 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from aisle.llm.tables import written
 
 FANOUT = 8
-#: Leaves of a superblock: five levels of eight nodes each.
-SUPERBLOCK = FANOUT**5
+#: Leaves of a superblock: four levels of eight nodes each.
+SUPERBLOCK = FANOUT**4
 
 _FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _NODE = "tree long, size long, place long, digest string"
@@ -56,7 +56,8 @@ def prove_rows(documents: DataFrame, found_text: str = "text", superblock: int =
         fields["lang"].alias("lang"), fields["doc_id"].cast("long").alias("doc_id"), row_digest(*fields.values()).alias("digest"),
         row_digest(*(fields | {"text": documents[found_text]}).values()).alias("found"),
     )
-    leaves = written(_placed_leaves(digests), "leaves")
+    # Sorting by range samples its input first; the texts are read only once.
+    leaves = written(_placed_leaves(written(digests, "row-digests")), "leaves")
     inner = _outer_proofs(_superblock_tops(leaves, superblock), superblock)
     roots = inner.where("place = 0").select("tree", "top").distinct()
     count = roots.count()
@@ -107,7 +108,7 @@ def _outer_proofs(nodes: DataFrame, superblock: int) -> DataFrame:
     """Root of each tree over ``nodes`` and the proof of every node: ``tree``, ``place``, ``top``, ``before``, ``after``.
 
     ``before`` and ``after`` hold for each level the joined digests on both sides of the path.
-    A pass leaves one node of 32,768, so even a trillion leaves take three passes.
+    A pass leaves one node of 4,096, so even a trillion leaves take four passes.
     """
     if nodes.where("size > 1").isEmpty():
         none = F.array().cast("array<string>")
