@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisle.functions import json as J
-from aisle.operators import audit, flatten, history, listings, paging, records, responses
+from aisle.operators import audit, flatten, history, listings, matching, paging, prices, records, responses
 from aisle.sources import tables as T
 
 log = logging.getLogger(__name__)
@@ -302,6 +302,36 @@ def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return history.load_row_counts(_pages(spark, root))
 
 
+# Prices ----------------------------------------------------------------------------------
+
+def special_offer_periods(spark: SparkSession, root: str) -> DataFrame:
+    return prices.special_offer_periods(_pages(spark, root), T.run_log(spark, root))
+
+
+def was_price_audit(spark: SparkSession, root: str) -> DataFrame:
+    return prices.was_price_audit(_pages(spark, root), T.run_log(spark, root))
+
+
+def category_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return prices.category_price_index(_pages(spark, root), T.run_log(spark, root))
+
+
+def unit_price_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return prices.unit_price_ranking(_pages(spark, root))
+
+
+def store_prices_over_time(spark: SparkSession, root: str) -> DataFrame:
+    return prices.store_prices_over_time(_pages(spark, root), T.run_log(spark, root))
+
+
+def compare_store_prices(spark: SparkSession, root: str) -> DataFrame:
+    return matching.compare_store_prices(_pages(spark, root), T.run_log(spark, root))
+
+
+def brand_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    return matching.brand_spelling_variants(_pages(spark, root))
+
+
 # Manifests -------------------------------------------------------------------------------
 
 def request_manifest(spark: SparkSession, root: str) -> DataFrame:
