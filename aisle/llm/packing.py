@@ -8,14 +8,13 @@ room of the open windows finds that one in a few steps.
 
 from __future__ import annotations
 
-import os
-import re
-import struct
+import base64
 from collections.abc import Generator, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -24,49 +23,26 @@ from aisle.llm.words import as_array, blocks
 WINDOW = 1024
 #: Tokens that are packed together; they are held in memory by one task.
 PACKED_TOKENS = 8_000_000
-#: Stretches of text whose ids a worker remembers.  The first ones it meets are mostly the frequent ones.
-REMEMBERED = 250_000
-#: Stretches that are encoded at once; the vocabulary library holds far more for each than its ids.
-ENCODED_AT_ONCE = 10_000
+#: Where byte-level vocabularies of this kind split a text before they merge bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Text that stands for the end of a document and has one id of its own, the one after all others.
+END_OF_TEXT = "<|endoftext|>"
 
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Byte-level vocabularies split text at least at these borders, so the stretches can be encoded one by one.
-_STRETCH = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
+@lru_cache(maxsize=1)
+def encoding(path: str) -> tiktoken.Encoding:
+    """Byte-level vocabulary from a file of ranks (a token in base64 and its id on every line).
 
-class Encoder:
-    """Token ids of texts under a byte-level vocabulary file, as bytes of little-endian unsigned 32-bit ids.
-
-    Strings of special tokens in a text are ordinary text.  Ids of frequent stretches
-    of text are remembered.
+    A worker keeps it for all tasks that it runs; it takes about 20 MB.
     """
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(number) for token, number in map(bytes.split, file)}
+    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_STRETCH.findall(text) for text in texts]
-        known = self._known
-        new = list(set().union(*split) - known.keys())
-        for first in range(0, len(new), ENCODED_AT_ONCE):
-            part = new[first : first + ENCODED_AT_ONCE]
-            for stretch, found in zip(part, self._tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                known[stretch] = struct.pack(f"<{len(found)}I", *found.ids)
-        out = [b"".join(map(known.__getitem__, stretches)) for stretches in split]
-        for stretch in new[: max(0, len(known) - REMEMBERED)]:
-            del known[stretch]
-        return out
-
-
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """The worker's encoder for a vocabulary file; it lasts for all tasks that the worker runs."""
-    return Encoder(path)
+def token_ids(text: str, path: str) -> bytes:
+    """Ids of a text as little-endian unsigned 32-bit numbers."""
+    return encoding(path).encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 class OpenWindows:
@@ -158,7 +134,7 @@ def _pack_partition(tokenizer: str, window: int, end_id: int):
         return first_sequence + int(pieces[3].max(initial=-1)) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, end = encoder(tokenizer), int(end_id).to_bytes(4, "little")
+        end = int(end_id).to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 40
         ids: list[bytes] = []
         keys: list[pa.Array] = []
@@ -166,7 +142,7 @@ def _pack_partition(tokenizer: str, window: int, end_id: int):
         for batch in batches:
             texts = as_array(batch.column(1))
             for first, last in blocks(texts):
-                new = [x + end for x in own.encode(texts[first:last].to_pylist())]
+                new = [token_ids(text, tokenizer) + end for text in texts[first:last].to_pylist()]
                 ids, held = ids + new, held + sum(map(len, new)) // 4
                 keys.append(batch.column(0)[first:last])
                 if held >= PACKED_TOKENS:
@@ -181,7 +157,7 @@ def _pack_partition(tokenizer: str, window: int, end_id: int):
 def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = 0) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens.
 
-    ``tokenizer`` is the path of a byte-level vocabulary file that every executor has.
+    ``tokenizer`` is the path of a rank file (see :func:`encoding`) that every executor has.
     Each document ends with ``end_id``; null and empty texts are that id alone.  Returns one
     row for each piece: ``doc_id``, ``start`` (tokens of the document before it), ``length``,
     ``ids`` (bytes of little-endian unsigned 32-bit ids), ``doc_tokens``, ``sequence_id`` and
