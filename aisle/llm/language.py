@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisle.llm.tables import with_results
-from aisle.llm.words import NO_LETTER, Words, as_array, blocks, mix, split_words
+from aisle.llm.words import NO_LETTER, Words, as_array, blocks, mix, split_words, text_offsets
 
 #: The field is fitted on about this many documents at most, shared out evenly among the languages.
 TRAINING_DOCUMENTS = 6000
 UNKNOWN = "und"
 _TABLE_BITS = 17
-_TEXT_BYTES = 2 << 20
+_TEXT_BYTES = 1 << 20
 _SEQUENCE = 48  # words in a training sequence, at most
 _FEATURES = 8  # of each word
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
@@ -204,7 +204,10 @@ def _identify(field: LanguageField):
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # Texts of one length advance together, so few blocks have to follow a long text word by word.
             whole = as_array(batch.column(1))
+            order = np.argsort(np.diff(text_offsets(whole)), kind="stable")
+            whole, found = whole.take(pa.array(order)), []
             for first, last in blocks(whole, _TEXT_BYTES):
                 texts = _spaced(whole[first:last])
                 words = split_words(texts, 0, len(texts), NO_LETTER)
@@ -223,10 +226,12 @@ def _identify(field: LanguageField):
                     for row, ok in zip(np.round(shares, 4).tolist(), lettered.tolist(), strict=True)
                 ]
                 kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], pa.array(names, pa.string()), pa.array(np.clip(score, 0.0, 1.0)), pa.array(parts, kind)],
-                    ["doc_id", "lang_pred", "score", "shares"],
-                )
+                found.append(pa.RecordBatch.from_arrays(
+                    [pa.array(names, pa.string()), pa.array(np.clip(score, 0.0, 1.0)), pa.array(parts, kind)], ["lang_pred", "score", "shares"]))
+            if found:
+                in_order = pa.Table.from_batches(found).combine_chunks().take(pa.array(np.argsort(order)))
+                columns = [pa.concat_arrays(column.chunks) for column in in_order.columns]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *in_order.column_names])
 
     return identify
 
