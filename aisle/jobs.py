@@ -196,11 +196,12 @@ def request_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _product_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Product URL that each run's own configuration names: feed, run_id, base."""
-    feed = F.when(F.col("namespace") == "shop_w", "W").when(F.col("namespace") == "shop_c", "C")
-    return T.run_log(spark, root).select(
-        feed.alias("feed"), "run_id", F.get_json_object("run_config", "$.extract.product_url").alias("base")
-    ).where("feed is not null and base is not null").groupBy("feed", "run_id").agg(F.max("base").alias("base"))
+    """Product URL in the configuration of each run's earliest ``Started`` row: feed, run_id, base."""
+    first = T.run_log(spark, root).where(F.col("run_status") == audit.STARTED).groupBy("namespace", "run_id").agg(
+        F.min_by("run_config", "run_timestamp").alias("run_config"))
+    return first.select(
+        audit.feed_of(F.col("namespace")).alias("feed"), "run_id", F.get_json_object("run_config", "$.extract.product_url").alias("base")
+    ).where("feed is not null and base is not null")
 
 
 def request_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -454,6 +455,23 @@ def product_price_history(spark: SparkSession, root: str, store: str | None = No
     return price_history(_pages(spark, root), T.run_log(spark, root), store or work_folder(spark, "price_history"))
 
 
+def product_versions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge all completed runs into the product versions kept in ``store`` (a fresh one by default) and return them."""
+    from aisle.plans.versions import product_versions as merged
+    from aisle.sinks.storage import work_folder
+
+    return merged(_pages(spark, root), T.run_log(spark, root), store or work_folder(spark, "product_versions"))
+
+
+def products_seen_over_months(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Products that each store offered over every span of months, from the summaries kept in ``store``."""
+    from aisle.plans.versions import add_month_summaries, products_in_spans
+    from aisle.sinks.storage import work_folder
+
+    store = store or work_folder(spark, "month_summaries")
+    return products_in_spans(add_month_summaries(_pages(spark, root), store))
+
+
 def export_json_per_category(spark: SparkSession, root: str) -> DataFrame:
     """Export every feed W run's bundles, one ``products1_<slug>.json`` per run and slug."""
     from aisle.plans.exports import export_runs

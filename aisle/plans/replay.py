@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -115,18 +116,23 @@ def _stored_version(spark: SparkSession, root: str) -> tuple[int, str | None]:
     return (newest["number"], newest["folder"]) if newest else (0, None)
 
 
-def merge_history_table(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of per-run prices into the history stored in ``root`` and return the new history.
+def merge_stored_table(spark: SparkSession, root: str, schema: T.StructType, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Replace the table stored in ``root`` by ``merge(table)`` and return the new one; the first call merges with None.
 
     A merge writes a folder of its own and lists it in ``versions`` when it is complete, so
     one that stops half-way changes nothing.  One writer at a time is assumed.
     """
     number, folder = _stored_version(spark, root)
-    history = spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/{folder}") if folder else None
-    merged, new = merge_price_history(history, batch), f"history-{uuid.uuid4().hex}"
-    merged.select(*HISTORY_SCHEMA.names).write.parquet(f"{root}/{new}")
+    stored = spark.read.schema(schema).parquet(f"{root}/{folder}") if folder else None
+    new = f"history-{uuid.uuid4().hex}"
+    merge(stored).select(*schema.names).write.parquet(f"{root}/{new}")
     spark.createDataFrame([(number + 1, new)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/versions")
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/{new}")
+    return spark.read.schema(schema).parquet(f"{root}/{new}")
+
+
+def merge_history_table(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of per-run prices into the history stored in ``root`` and return the new history."""
+    return merge_stored_table(spark, root, HISTORY_SCHEMA, lambda history: merge_price_history(history, batch))
 
 
 def price_history(pages: DataFrame, run_log: DataFrame, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import math
 import random
 import re
+import tempfile
 from collections import defaultdict
 
 import pandas as pd
@@ -15,6 +16,10 @@ from test_sinks import tables_folder
 
 from aisle import jobs
 from aisle.operators import matching
+from aisle.operators.history import catalog_records
+from aisle.operators.prices import parse_unit_price
+from aisle.plans.versions import add_month_summaries, product_versions
+from aisle.sources.tables import page_responses, run_log
 
 
 def real(value):
@@ -190,8 +195,7 @@ def test_unit_price_ranking(spark, folder, records):
 
 
 def test_unit_prices_of_odd_texts(spark):
-    from aisle.operators.prices import parse_unit_price
-
+    
     texts = ["$1.20 / 100G", "$ 12.5 PER 1 kg", "$3 per 2L", "$5/1ea", "$1 / 0g", "$1 per kg", "1.20 / 100g", "", None, "$1 / 100 oz"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_unit_price(F.col("t")).alias("p")).collect()
     assert [tuple(r.p) if r.p else None for r in got] == [("g", 1.2), ("g", 1.25), ("ml", 0.15), ("ea", 5.0), *[None] * 6]
@@ -270,3 +274,36 @@ def test_the_commoner_spelling_comes_first(spark):
         pages.append(("W", 1, place, f"s{place}", 1, 1, 200, json.dumps({"Bundles": [{"Products": products}]})))
     got = rows(jobs.brand_spelling_variants(spark, tables_folder(spark, landed(spark, pages))))
     assert got == [("Golden Valley", "Golden Valey", 1, 2, 1), ("Nestle", "Nestlé", 1, 1, 1)]
+
+
+def test_product_versions_in_any_order_of_merging(spark, folder, records, times):
+    want = []
+    for (feed, pid), runs in by_product(records, times).items():
+        versions = []
+        for (at, run), found in runs:
+            first = min(found, key=lambda r: r["place"])
+            values = tuple(first[c] for c in ("slug", "name", "brand", "size", "price"))
+            if not versions or versions[-1][2] != values:
+                versions.append((run, at, values))
+        ends = [at for _, at, _ in versions[1:]] + [None]
+        want += [(feed, pid, run, at, end, *values) for (run, at, values), end in zip(versions, ends, strict=True)]
+    assert rows(jobs.product_versions(spark, folder)) == sorted(want, key=str)
+    store, pages, log = tempfile.mkdtemp(prefix="run-", dir="/tmp"), page_responses(spark, folder), run_log(spark, folder)
+    for late in ("run_id % 3 = 1", "run_id % 3 = 0", "run_id % 3 > 0"):  # the last one brings runs again
+        merged = product_versions(pages.where(late), log, store)
+    assert rows(merged) == sorted(want, key=str)
+
+
+def test_months_are_estimated_from_stored_summaries(spark, folder):
+    seen = defaultdict(set)
+    for r in catalog_records(page_responses(spark, folder)).where("product_id is not null").collect():
+        seen[r.feed, r.fetched_at.date().replace(day=1)].add(r.product_id)
+    want = {(f, a, b): len(set().union(*(ids for (g, m), ids in seen.items() if g == f and a <= m <= b)))
+            for f, a in seen for g, b in seen if f == g and a <= b}
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    add_month_summaries(page_responses(spark, folder).where("run_id % 2 = 0"), store)
+    got = {(r.feed, r.first_month, r.last_month): r.products for r in jobs.products_seen_over_months(spark, folder, store).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - n) <= max(0.05 * n, 0.5) for k, n in want.items())
+    rows_before = spark.read.parquet(f"{store}/summaries").count()
+    jobs.products_seen_over_months(spark, folder, store)
+    assert spark.read.parquet(f"{store}/summaries").count() == rows_before

@@ -316,3 +316,19 @@ def test_objects_flatten_at_any_depth(spark):
     body = '{"k":' * 12 + "1" + "}" * 12
     row = spark.createDataFrame([(body,)], "body string").select(leaves(J.parse_json(F.col("body"))).alias("l"))
     assert [leaf.path for leaf in row.first().l] == [".".join("k" * 12)]
+
+
+def test_urls_use_the_configuration_a_run_started_with(spark):
+    from test_sinks import tables_folder
+
+    listing = json.dumps({"catalogGroupView": [{"seoToken": "bakery"}]})
+    pages = landed(spark, [("C", 1, 0, "bakery", 1, 1, 200, C_SAMPLE)])
+    config = [json.dumps({"extract": {"product_url": url}}) for url in ("https://z.test/", "https://a.test/", "https://zz.test/")]
+    log = [(T0 + dt.timedelta(hours=2), "shop_c", 1, "Started", config[0], ""), (T0 + dt.timedelta(hours=1), "shop_c", 1, "Started", config[1], ""),
+           (T0, "shop_c", 1, "Error", config[2], "")]
+    folder = tables_folder(spark, pages, log)
+    spark.createDataFrame([(1, 1, "C", 1, "", T0, 200, listing, None)], (
+        "listing_id bigint, run_id bigint, feed string, attempt int, request string, fetched_at timestamp, status int, body string, error string"
+    )).write.parquet(f"{folder}/listing_responses.parquet")
+    got = {r.url for r in jobs.request_urls(spark, folder).collect()}
+    assert got == {"https://a.test/bakery.json?slug=bakery", "https://a.test/bakery.json?page=1&slug=bakery", "https://a.test/bakery.json?page=2&slug=bakery"}
