@@ -82,8 +82,13 @@ def parse_json(body: Column) -> Column:
     text = F.when(needs_mark, _mark_non_finite(body)).otherwise(body)
     wrapped = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":1}}')), "variant", _STRICT)
     whole = F.try_variant_get(wrapped, "$", "map<string,variant>")
-    closed = (F.size(whole) == 2) & F.map_contains_key(whole, F.lit(_END))
-    return F.when(closed, F.try_element_at(whole, F.lit("value")))
+
+    def value(parsed: Column) -> Column:
+        closed = (F.size(parsed) == 2) & F.map_contains_key(parsed, F.lit(_END))
+        return F.when(closed, F.try_element_at(parsed, F.lit("value")))
+
+    # A lambda's argument is computed once, so every body is parsed once.
+    return F.get(F.transform(F.array(whole), value), 0)
 
 
 def is_json_object_text(body: Column) -> Column:

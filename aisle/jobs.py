@@ -411,31 +411,11 @@ def run_log_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_overwrite(spark: SparkSession, root: str, load_method: str = "overwrite") -> DataFrame:
-    """Replace one table per feed W run and category with its products.
-
-    Each (run, slug) goes to table ``raw_<Name>Products`` in namespace
-    ``shop_w_run<run_id>``.  A run in which two slugs would share a table, ignoring
-    case, loads nothing.  Returns the tables read back.
-    """
-    from aisle.functions.names import table_name as tname
+    """Replace one catalogue table per feed W run and category with its products, and return the tables read back."""
+    from aisle.plans.tables import load_category_tables
     from aisle.sinks.storage import work_folder
-    from aisle.sinks.tables import load_tables
-
-    recs = records.w_records(_pages(spark, root), lambda r: [
-        J.long_at(r, "$.Stockcode").alias("stockcode"),
-        J.string_at(r, "$.Name").alias("name"),
-    ]).where("slug is not null")
-    rows = history.materialize(recs.select(
-        "run_id", "slug", "category_pos", "page", "bundle_pos", "record_pos", "stockcode", "name",
-        F.concat(F.lit("shop_w_run"), "run_id").alias("namespace"), tname(F.col("slug")).alias("table_name"),
-    ))
-    clashing = rows.groupBy("run_id", F.lower("table_name")).agg(
-        F.min("slug").alias("first"), F.max("slug").alias("last")).where("first != last").select("run_id").distinct()
-    for r in clashing.collect():
-        log.error("run %s loads nothing: two of its categories share a table name", r["run_id"])
-    safe = rows.join(clashing, "run_id", "left_anti").repartition("namespace", "table_name", "page")
-    loaded = load_tables(safe, f"{work_folder(spark, 'load_overwrite')}/tables", load_method)
-    return loaded.select("run_id", "table_name", "slug", "category_pos", "page", "bundle_pos", "record_pos", "stockcode", "name")
+
+    return load_category_tables(_pages(spark, root), f"{work_folder(spark, 'load_overwrite')}/tables", load_method)
 
 
 def load_per_category(spark: SparkSession, root: str) -> DataFrame:
@@ -577,5 +557,15 @@ def stream_run_monitor(spark: SparkSession, root: str, work: str | None = None)
     return monitor_runs(spark, table_path(root, RUN_LOG), f"{work}/states", f"{work}/_checkpoint")
 
 
+def stalled_runs(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Silences of runs that hadn't ended; a second call with the same ``work`` folder goes on from the first."""
+    from aisle.sinks.storage import work_folder
+    from aisle.sources.tables import PAGE_RESPONSES, RUN_LOG, table_path
+    from aisle.streaming.stalls import follow_signs, stalls
+
+    work = work or work_folder(spark, "stalled_runs")
+    return stalls(follow_signs(spark, table_path(root, PAGE_RESPONSES), table_path(root, RUN_LOG), work))
+
+
 def canonical_products_both_feeds(spark: SparkSession, root: str) -> DataFrame:
     return records.canonical_both_feeds(_pages(spark, root), audit.completed_runs(T.run_log(spark, root)))

@@ -112,7 +112,7 @@ class _Capture:
         return self.buffer.getvalue()
 
 
-def _typed(value: Column, spark_type: str) -> Column:
+def typed_value(value: Column, spark_type: str) -> Column:
     if spark_type == "bigint":
         return F.try_variant_get(value, "$", "bigint")
     if spark_type == "double":
@@ -235,7 +235,7 @@ def _write_run(spark, staged: StagedRuns, feed: Feed, run_id: int, warehouse: Wa
         part = source.where((F.col("run_id") == run_id) & (F.col("table_name") == table))
         flat = part.select(F.map_from_entries("leaves").alias("m"), *LINEAGE)
         cols = [F.col(c) for c in LINEAGE] + [
-            _typed(F.col("m")[path], spark_type).alias(name) for path, spark_type, name in plans[table]
+            typed_value(F.col("m")[path], spark_type).alias(name) for path, spark_type, name in plans[table]
         ]
         load_overwrite(flat.select(*cols), feed.namespace, table, warehouse.tables)
         return slug, table

@@ -14,6 +14,7 @@ from aisle import jobs
 from aisle.operators import audit
 from aisle.plans.exports import export_runs
 from aisle.plans.replay import TARGET_SCHEMA, price_history
+from aisle.plans.tables import load_category_tables
 from aisle.sinks.tables import append_run_log, load_overwrite, load_per_category, read_partitioned, read_run_log
 from aisle.streaming.pages import add_batch, ingest_stream, product_table
 from aisle.streaming.runs import monitor_runs
@@ -197,6 +198,26 @@ def test_load_overwrite_skips_runs_whose_tables_clash(spark):
         jobs.load_overwrite(spark, root, load_method="append")
 
 
+def test_every_category_table_has_its_own_columns_and_a_second_load_replaces_them(spark):
+    def page(position, slug, *products):
+        return "W", 7, position, slug, 1, 1, 200, json.dumps({"Bundles": [{"Products": list(products)}]})
+
+    first = landed(spark, [
+        page(0, "fruit-veg", {"Stockcode": 1, "Name": "a", "page": 9, "Rating": {"Average": 4.5}, "id": 1, "ID": "x"}),
+        page(1, "café", {"Stockcode": 2, "Name": "b", "Unit": "Each"}, {"Stockcode": 2, "Name": "b"})])
+    root = f"{fresh()}/tables"
+    rows = sorted(tuple(r) for r in load_category_tables(first, root).collect())
+    assert rows == [(7, "raw_CaféProducts", "café", 1, 1, 0, 0, 2, "b"), (7, "raw_CaféProducts", "café", 1, 1, 0, 1, 2, "b"),
+                    (7, "raw_FruitVegProducts", "fruit-veg", 0, 1, 0, 0, 1, "a")]
+    fruit = spark.table("shop_w_run7.raw_FruitVegProducts")
+    assert {c for c in fruit.columns if c[0] != "_"} == {"Stockcode", "Name", "page", "RatingAverage", "ID", "id2"}
+    assert fruit.select("Stockcode", "page", "RatingAverage").collect() == [(1, 9, 4.5)]
+    assert spark.table("shop_w_run7.raw_Cafu00e9Products").where("Unit = 'Each'").count() == 1
+    load_category_tables(landed(spark, [page(0, "fruit-veg", {"Stockcode": 3, "Brand": "c"})]), root)
+    again = spark.table("shop_w_run7.raw_FruitVegProducts")
+    assert {c for c in again.columns if c[0] != "_"} == {"Stockcode", "Brand"} and [r.Brand for r in again.collect()] == ["c"]
+
+
 def test_a_target_keeps_the_last_run_that_has_it(spark):
     def body(code):
         return json.dumps({"Bundles": [{"Products": [{"Stockcode": code}] if code else []}]})
