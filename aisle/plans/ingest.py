@@ -33,7 +33,7 @@ from aisle.feeds import FEEDS, Feed
 from aisle.functions import json as J
 from aisle.functions.names import category_name, shorten_name, table_name
 from aisle.operators.audit import ERROR, COMPLETED, STARTED, next_run_id, redact_run_config
-from aisle.operators.flatten import infer_column_types, leaves
+from aisle.operators.flatten import infer_column_types, leaf_map, leaves
 from aisle.operators.listings import counted_listings, deny_filter, kept_categories
 from aisle.operators.paging import strict_page_check
 from aisle.operators.responses import counted_records, rejected_responses
@@ -127,15 +127,26 @@ def typed_value(value: Column, spark_type: str) -> Column:
     return F.when(~J.is_null(value) & ~J.is_non_finite(value), J.to_json(value))
 
 
+def landed_name(column: str) -> str:
+    """Name under which a table keeps where its record was landed, apart from product fields like ``page`` or ``slug``."""
+    return f"_{column}"
+
+
 def column_plan(paths: list[tuple[str, str]], shorten: bool) -> list[tuple[str, str, str]]:
-    """(path, type, column name) per leaf path; raises on a case-insensitive clash."""
-    seen: dict[str, str] = {name.lower(): name for name in LINEAGE}
+    """(path, type, column name) per leaf path.
+
+    Shortened names that clash, ignoring case, raise.  Names that are kept whole never stop a load:
+    of fields that differ in case only, the lower-case one keeps its name and the others get a number.
+    """
+    seen: dict[str, str] = {landed_name(name): name for name in LINEAGE}
     plan = []
-    for path, spark_type in sorted(paths):
-        name = shorten_name(path) if shorten else path
-        other = seen.get(name.lower())
-        if other is not None:
-            raise LoadError(f"column {name!r} from {path!r} clashes with {other!r}")
+    for path, spark_type in sorted(paths, key=lambda p: (p[0].lower(), p[0].swapcase())):
+        name = own = shorten_name(path) if shorten else path
+        number = 2
+        while name.lower() in seen:
+            if shorten:
+                raise LoadError(f"column {name!r} from {path!r} clashes with {seen[name.lower()]!r}")
+            name, number = f"{own}{number}", number + 1
         seen[name.lower()] = path
         plan.append((path, spark_type, name))
     return plan
@@ -233,8 +244,8 @@ def _write_run(spark, staged: StagedRuns, feed: Feed, run_id: int, warehouse: Wa
     def write_table(slug: str) -> tuple[str, str]:
         table = names[slug]
         part = source.where((F.col("run_id") == run_id) & (F.col("table_name") == table))
-        flat = part.select(F.map_from_entries("leaves").alias("m"), *LINEAGE)
-        cols = [F.col(c) for c in LINEAGE] + [
+        flat = part.select(leaf_map().alias("m"), *LINEAGE)
+        cols = [F.col(c).alias(landed_name(c)) for c in LINEAGE] + [
             typed_value(F.col("m")[path], spark_type).alias(name) for path, spark_type, name in plans[table]
         ]
         load_overwrite(flat.select(*cols), feed.namespace, table, warehouse.tables)
@@ -365,7 +376,7 @@ def loaded_rows(spark: SparkSession, warehouse: Warehouse, feed_code: str, table
     for table in sorted(tables):
         t = spark.read.parquet(table_location(warehouse.tables, feed.namespace, table))
         present = {c.lower(): c for c in t.columns}
-        picked = [F.lit(table).alias("table_name"), *[F.col(c) for c in LINEAGE]]
+        picked = [F.lit(table).alias("table_name"), *[F.col(landed_name(c)).alias(c) for c in LINEAGE]]
         for alias, stored in columns.items():
             src = present.get(stored.lower())
             picked.append((F.col(f"`{src}`") if src else F.lit(None)).alias(alias))

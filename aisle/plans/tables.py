@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aisle.functions.names import shorten_name, table_name
-from aisle.operators.flatten import infer_column_types, leaves
+from aisle.operators.flatten import infer_column_types, leaf_map, leaves
 from aisle.operators.history import materialize
 from aisle.operators.records import w_records
 from aisle.plans.ingest import typed_value
@@ -70,10 +70,8 @@ def load_category_tables(pages: DataFrame, root: str, load_method: str = "overwr
     fields = safe.select("namespace", "table_name", F.explode("leaves").alias("leaf")).select("namespace", "table_name", "leaf.*")
     types = {r["path"]: r["spark_type"] for r in infer_column_types(fields.withColumn("feed", F.lit("W")), ["feed"]).collect()}
     names = column_names(list(types))
-    # A dotted key may spell the path of a nested one; the first of them counts.
-    first = F.filter("leaves", lambda leaf, k: F.array_position(F.col("leaves.path"), leaf["path"]) == k + 1)
     columns = [typed_value(F.col("fields")[path], types[path]).alias(name) for path, name in names.items()]
-    rows = safe.withColumn("fields", F.map_from_entries(first)).select(
+    rows = safe.withColumn("fields", leaf_map()).select(
         *[F.col(c).alias(f"_{c}") for c in LANDED], "_table_name", *columns, "namespace", "table_name")
     loaded = load_tables(rows.repartition("namespace", "table_name", "_page"), root, load_method)
 

@@ -218,6 +218,17 @@ def test_every_category_table_has_its_own_columns_and_a_second_load_replaces_the
     assert {c for c in again.columns if c[0] != "_"} == {"Stockcode", "Brand"} and [r.Brand for r in again.collect()] == ["c"]
 
 
+def test_product_fields_named_like_landed_columns_load(spark):
+    tile = {"_type": "PRODUCT", "ID": "x", "id": 5, "name": "a", "page": 3, "slug": "own", "_slug": "odd", "a.b": 1, "a": {"b": 2}, "pricing": {"now": 2.5}}
+    body = json.dumps({"pageProps": {"searchResults": {"noOfResults": 1, "results": [tile]}}})
+    root = tables_folder(spark, landed(spark, [("C", 1, 0, "bakery", 1, 1, 200, body)]))
+    listing = json.dumps({"catalogGroupView": [{"seoToken": "bakery"}]})
+    spark.createDataFrame([(1, 1, "C", 1, "", T0, 200, listing, None)], (
+        "listing_id bigint, run_id bigint, feed string, attempt int, request string, fetched_at timestamp, status int, body string, error string"
+    )).write.parquet(f"{root}/listing_responses.parquet")
+    assert [tuple(r) for r in jobs.ingest_catalog_c(spark, root).collect()] == [("raw_BakeryProducts", 1, "bakery", 0, 1, 0, 5, "a", 2.5)]
+
+
 def test_a_target_keeps_the_last_run_that_has_it(spark):
     def body(code):
         return json.dumps({"Bundles": [{"Products": [{"Stockcode": code}] if code else []}]})
