@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -31,12 +32,20 @@ DRESSED_PAGES = 1000
 PATH_SIZE, WORD_SIZE, FACTS, HIDDEN = 2048, 32, 4, 16
 PAGES_AT_ONCE = 256
 
+# An attribute as browsers read it: a quote encloses a value only right after the equals sign.
+_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))?+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)(?:>|\Z)|<(?:[!?]|/(?=.))[^>]*+(?:>|\Z)", re.DOTALL
 )
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))?+""")
+#: Attributes that tell what an element is for.
+_TELLING = frozenset(("class", "id", "role"))
+#: Elements whose content is no text, with the pattern that ends each.
+_HIDDEN = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>", re.IGNORECASE) for name in ("script", "style", "iframe", "noscript", "template", "svg")}
+#: Of these, the ones that hide the rest of a page when nothing ends them.
+_ENDLESS = frozenset(("script", "style", "iframe"))
+#: Elements around a block that describe it: the nearest ones, at most.
+_NEAREST = 128
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
@@ -54,48 +63,64 @@ class Page:
 
 
 def read_page(source: str) -> Page:
-    """Split a page into its blocks of text.  Broken markup is read as far as it goes."""
+    """Split a page into its blocks of text.
+
+    Broken markup is read as browsers read it: a tag that never ends takes the rest of the page,
+    and a ``<`` that starts no tag is text.  Time grows with the page's length, whatever stands in it.
+    """
     page, stack, parts, linked = Page([], [], []), [], [], 0
-    path: tuple[str, ...] = ()
+    opened: Counter[str] = Counter()
+    unended: set[str] = set()
 
     def close() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
             page.texts.append(text)
-            page.paths.append(path)
+            page.paths.append(tuple(x[1] for x in stack[-_NEAREST:]))
             page.linked.append(linked)
         parts, linked = [], 0
 
     at, links = 0, 0
-    for match in _MARKUP.finditer(source):
+    while match := _MARKUP.search(source, at):
         if match.start() > at:
             parts.append(source[at : match.start()])
             linked += links and match.start() - at
         at = match.end()
-        name = match[3]
+        name = match[2]
         if name is None:
             continue
         name = name.lower()
-        if name == "br":
+        if name in _HIDDEN:
+            if match[1] or name in unended or (name == "svg" and match[3].endswith("/")):
+                continue
+            if end := _HIDDEN[name].search(source, at):
+                at = end.end()
+            elif name in _ENDLESS:
+                at = len(source)
+            else:
+                unended.add(name)
+        elif name == "br":
             parts.append(" ")
         elif name in _INLINE:
             if name == "a":
-                links = 0 if match[2] else 1
+                links = 0 if match[1] else 1
         else:
             close()
-            if match[2]:
-                for depth in range(len(stack) - 1, -1, -1):
-                    if stack[depth][0] == name:
-                        del stack[depth:]
+            links = 0
+            if match[1]:
+                while opened[name]:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == name:
                         break
             elif name not in _EMPTY:
                 if stack and stack[-1][0] in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and (name == stack[-1][0] or stack[-1][0] == "p"):
-                    stack.pop()
-                labels = " ".join("".join(x) for x in _NAMES.findall(match[4])) if match[4] else ""
+                    opened[stack.pop()[0]] -= 1
+                labels = " ".join(x.strip("\"'") for key, x in _NAMES.findall(match[3]) if key.lower() in _TELLING) if match[3] else ""
                 stack.append((name, f"{name} {labels}".lower()))
-            path, links = tuple(x[1] for x in stack), 0
-    parts.append(source[at:] if not source[at:].lstrip().startswith("<") else "")
+                opened[name] += 1
+    parts.append(source[at:])
     close()
     return page
 
