@@ -468,8 +468,10 @@ def export_bundles_by_manifest(spark: SparkSession, root: str, n: int | None = N
     return export_by_manifest(T.manifest_files(spark, root), _pages(spark, root), work_folder(spark, "manifest_export"), n)
 
 
-def _ingest_all(spark: SparkSession, root: str, feed: str, columns: dict[str, str]) -> DataFrame | None:
-    from aisle.plans.ingest import Warehouse, ingest_runs, loaded_rows
+def _ingest_all(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Ingest every landed run of a feed; returns the loaded records with their ``fields`` by path."""
+    from aisle.operators.flatten import leaf_map
+    from aisle.plans.ingest import Warehouse, ingest_runs
     from aisle.sinks.storage import work_folder
     from aisle.sinks.tables import append_run_log
 
@@ -479,38 +481,27 @@ def _ingest_all(spark: SparkSession, root: str, feed: str, columns: dict[str, st
     run_ids = _run_ids(pages, feed)
     configs = {r: {"extract": {"feed": feed, "landed_run_id": r}, "load": {"load_method": "overwrite"}}
                for r in run_ids}
-    wrote = []
-
-    def keep_receipt(summary):
-        # Later runs replace tables, so each run's loaded rows are recorded right away.
-        if summary["tables"]:
-            loaded_rows(spark, warehouse, feed, summary["tables"], columns).write.mode("append").parquet(
-                warehouse.receipts)
-            wrote.append(summary["run_id"])
-
-    ingest_runs(spark, pages, lists, feed, run_ids, warehouse, configs=configs, after_run=keep_receipt)
-    return spark.read.parquet(warehouse.receipts) if wrote else None
+    _, records = ingest_runs(spark, pages, lists, feed, run_ids, warehouse, configs)
+    if records is None:
+        return spark.createDataFrame([], "table_name string, run_id bigint, slug string, category_pos int, page int, "
+                                         "bundle_pos int, record_pos int, fields map<string, variant>")
+    return records.withColumn("fields", leaf_map())
 
 
 def ingest_catalog_w(spark: SparkSession, root: str) -> DataFrame:
     """Audited ingest of every landed feed W run, in time order; returns what each run loaded."""
-    out = _ingest_all(spark, root, "W", {"stockcode": "Stockcode", "name": "Name"})
-    cols = ["table_name", "run_id", "slug", "category_pos", "page", "bundle_pos", "record_pos", "stockcode", "name"]
-    if out is None:
-        return spark.createDataFrame([], "table_name string, run_id bigint, slug string, category_pos int, page int, "
-                                         "bundle_pos int, record_pos int, stockcode bigint, name string")
-    return out.select(*cols).withColumn("stockcode", F.col("stockcode").cast("bigint"))
+    fields = F.col("fields")
+    return _ingest_all(spark, root, "W").select(
+        "table_name", "run_id", "slug", "category_pos", "page", "bundle_pos", "record_pos",
+        J.long_at(fields["Stockcode"], "$").alias("stockcode"), J.string_at(fields["Name"], "$").alias("name"))
 
 
 def ingest_catalog_c(spark: SparkSession, root: str) -> DataFrame:
     """Audited ingest of every landed feed C run, in time order; returns what each run loaded."""
-    out = _ingest_all(spark, root, "C", {"product_id": "id", "name": "name", "price_now": "pricing.now"})
-    if out is None:
-        return spark.createDataFrame([], "table_name string, run_id bigint, slug string, category_pos int, page int, "
-                                         "record_pos int, product_id bigint, name string, price_now double")
-    return out.select("table_name", "run_id", "slug", "category_pos", "page", "record_pos",
-                      F.col("product_id").cast("bigint").alias("product_id"), "name",
-                      F.col("price_now").cast("double").alias("price_now"))
+    fields = F.col("fields")
+    return _ingest_all(spark, root, "C").select(
+        "table_name", "run_id", "slug", "category_pos", "page", "record_pos", J.long_at(fields["id"], "$").alias("product_id"),
+        J.string_at(fields["name"], "$").alias("name"), J.double_at(fields["pricing.now"], "$").alias("price_now"))
 
 
 def resume_stopped_run(spark: SparkSession, root: str) -> DataFrame:

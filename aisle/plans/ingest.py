@@ -1,30 +1,29 @@
-"""The audited ingest run: landed responses in, one raw table per category out.
-
-For one landed run of a feed:
-
-1. append a ``Started`` audit row under the namespace's next run id;
-2. stop with ``Error`` when the run has no accepted category listing, or (in
-   strict mode) when a planned page never arrived;
-3. set rejected responses apart in the quarantine table;
-4. stage the counted records of kept categories once, partitioned by target
-   table, in shared storage (this cuts the lineage: bodies are parsed once);
-5. infer every table's columns over all its records, flatten nested fields to
-   dotted names, turn NaN into null, shorten names (feed W) and fail on a
-   case-insensitive clash;
-6. replace each non-empty category's table; other tables stay untouched;
-7. append ``Completed``, or ``Error`` with the captured log, and re-raise.
-
-Only schemas, category names and counts reach the driver.
+"""The audited ingest: landed runs in, one raw table per category out.
+
+Any number of landed runs of a feed is ingested together, as if one came after the other:
+
+1. append a ``Started`` audit row for each run, under the namespace's next run ids;
+2. set rejected responses apart in the quarantine table;
+3. parse every body once and stage the counted records of kept categories in shared
+   storage (this cuts the lineage);
+4. find every table's columns over all its records: nested fields get dotted names, NaN
+   becomes null, feed W's names are shortened;
+5. refuse runs without an accepted category listing, with clashing names or, in strict
+   mode, with a planned page that never arrived;
+6. replace each category's table by the records of the last run that has any; other tables
+   stay untouched;
+7. append ``Completed``, or ``Error`` with the log text, for each run.
+
+A table is written once however many runs hold it.  Only schemas, names and counts reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import io
 import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +31,18 @@ from pyspark.sql import functions as F
 from aisle.feeds import FEEDS, Feed
 from aisle.functions import json as J
 from aisle.functions.names import category_name, shorten_name, table_name
-from aisle.operators.audit import ERROR, COMPLETED, STARTED, next_run_id, redact_run_config
+from aisle.operators.audit import COMPLETED, ERROR, STARTED, next_run_id, redact_run_config
 from aisle.operators.flatten import infer_column_types, leaf_map, leaves
 from aisle.operators.listings import counted_listings, deny_filter, kept_categories
 from aisle.operators.paging import strict_page_check
 from aisle.operators.responses import counted_records, rejected_responses
-from aisle.sinks.tables import (
-    append_run_log, load_overwrite, read_run_log, table_location, write_quarantine,
-)
+from aisle.sinks.tables import append_run_log, load_overwrite, read_run_log, write_quarantine
 
 log = logging.getLogger("aisle.ingest")
 
 LINEAGE = ["run_id", "slug", "category_pos", "page", "bundle_pos", "record_pos"]
+#: Pages of one table that are staged in one file.
+PAGES_IN_FILE = 256
 
 
 class LoadError(RuntimeError):
@@ -64,52 +63,42 @@ class Warehouse:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
-    def staging(self, namespace: str, run_id: int) -> str:
-        return f"{self.root}/_staging/{namespace}/run={run_id}"
+    def staging(self, namespace: str, audit_run_id: int) -> str:
+        return f"{self.root}/_staging/{namespace}/{audit_run_id}"
 
     @property
     def tables(self) -> str:
         return f"{self.root}/tables"
 
-    @property
-    def receipts(self) -> str:
-        return f"{self.root}/load_receipts"
-
-
-def _audit_row(spark: SparkSession, namespace: str, run_id: int, status: str, config: dict,
-               text: str, at: dt.datetime) -> DataFrame:
-    row = spark.createDataFrame(
-        [(at, namespace, run_id, status, json.dumps(config), text)],
-        "run_timestamp timestamp, namespace string, run_id bigint, run_status string, run_config string, run_log string",
-    )
-    return redact_run_config(row)
 
+@dataclass
+class RunReport:
+    """How the ingest of one landed run went; ``tables`` maps the names of its tables to their slugs."""
 
-class _Capture:
-    """Collects this run's log lines for the closing audit row."""
+    audit_run_id: int
+    feed: str
+    run_id: int
+    config: dict
+    tables: dict[str, str] = field(default_factory=dict)
+    status: str | None = None
+    problem: str | None = None
+    lines: list[str] = field(default_factory=list)
 
-    def __init__(self) -> None:
-        self.buffer = io.StringIO()
-        self.handler = logging.StreamHandler(self.buffer)
-        self.handler.setFormatter(logging.Formatter("%(levelname)s %(message)s"))
-        self.logger = logging.getLogger("aisle")
+    def note(self, level: int, text: str) -> None:
+        """Log a line and keep it for the run's closing audit row."""
+        log.log(level, text)
+        self.lines.append(f"{logging.getLevelName(level)} {text}")
 
-    def __enter__(self) -> _Capture:
-        self.logger.addHandler(self.handler)
-        if self.logger.level in (logging.NOTSET,) or self.logger.level > logging.INFO:
-            self._old = self.logger.level
-            self.logger.setLevel(logging.INFO)
-        else:
-            self._old = None
-        return self
+    def fail(self, problem: str) -> None:
+        self.status, self.problem, self.tables = ERROR, problem, {}
+        self.note(logging.ERROR, problem)
 
-    def __exit__(self, *exc) -> None:
-        self.logger.removeHandler(self.handler)
-        if self._old is not None:
-            self.logger.setLevel(self._old)
 
-    def text(self) -> str:
-        return self.buffer.getvalue()
+def _append_audit(spark: SparkSession, warehouse: Warehouse, namespace: str, reports: list[RunReport], at: dt.datetime) -> None:
+    """One audit row for each report: its status with its log lines, or ``Started`` while it has none."""
+    rows = [(at, namespace, r.audit_run_id, r.status or STARTED, json.dumps(r.config), "\n".join(r.lines)) for r in reports]
+    append_run_log(spark, warehouse.audit_log, redact_run_config(spark.createDataFrame(
+        rows, "run_timestamp timestamp, namespace string, run_id bigint, run_status string, run_config string, run_log string")))
 
 
 def typed_value(value: Column, spark_type: str) -> Column:
@@ -165,15 +154,14 @@ def _check_table_names(pairs: list[tuple[str, str]]) -> dict[str, str]:
 
 @dataclass
 class StagedRuns:
-    """Records of one or more runs of a feed, staged once, with their plans.
+    """Records of one or more runs of a feed, staged once, with what is known of them.
 
-    ``tables[run]`` maps slug to table name; ``columns[(run, table)]`` lists
-    (path, type, column name); ``rows[(run, table)]`` counts records;
-    ``empty[run]`` names kept categories without records; ``listed`` holds
-    the runs with an accepted category listing.
+    ``tables[run]`` lists slugs with their table names; ``columns[(run, table)]`` lists
+    (path, type); ``rows[(run, table)]`` counts records; ``empty[run]`` names kept
+    categories without records; ``listed`` holds the runs with an accepted category listing.
     """
 
-    path: str
+    records: DataFrame
     tables: dict
     columns: dict
     rows: dict
@@ -181,145 +169,74 @@ class StagedRuns:
     listed: set
 
 
-def stage_runs(spark: SparkSession, pages: DataFrame, listings: DataFrame, feed: Feed, run_ids: list[int],
-               warehouse: Warehouse) -> StagedRuns:
-    """Parse, quarantine and stage the given runs of a feed in one pass each.
+def stage_runs(pages: DataFrame, listings: DataFrame, feed: Feed, warehouse: Warehouse, path: str) -> StagedRuns:
+    """Parse, quarantine and stage a feed's landed pages in one pass each.
 
-    Bodies are parsed once: counted records of kept categories are written with
+    Bodies are parsed once: counted records of kept categories are written to ``path`` with
     their leaf paths, partitioned by (run, table), and rejected responses go to
     the quarantine table.  Column types, table names, row counts and empty
     categories of every run are then read from the staged table.
     """
-    runs = spark.createDataFrame([(r,) for r in run_ids], "run_id bigint")
-    run_pages = pages.where(F.col("feed") == feed.code).join(runs, "run_id", "left_semi")
-    run_listings = listings.where(F.col("feed") == feed.code).join(runs, "run_id", "left_semi")
-    write_quarantine(rejected_responses(run_pages), warehouse.quarantine)
+    write_quarantine(rejected_responses(pages), warehouse.quarantine)
 
     def project(rec):
         keep = F.lit(True) if feed.code == "W" else (J.string_at(rec, "$._type") == "PRODUCT")
         return [keep.alias("_keep"), leaves(rec).alias("leaves")]
 
-    recs = counted_records(run_pages, feed.code, project).where(F.col("_keep") & deny_filter())
-    path = f"{warehouse.root}/_staging/{feed.namespace}"
-    (
-        recs.select(*LINEAGE, table_name(F.col("slug")).alias("table_name"), "leaves")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id", "table_name").parquet(path)
-    )
-    staged = _read_staged(spark, path).join(runs, "run_id", "left_semi")
+    found = counted_records(pages, feed.code, project).where(F.col("_keep") & deny_filter()).select(
+        *LINEAGE, table_name(F.col("slug")).alias("table_name"), "leaves")
+    # Files grow with the data: a small table has one for each run, and the pages of a large one are spread over many tasks.
+    found.repartition("run_id", "table_name", F.floor(F.col("page") / PAGES_IN_FILE)).write.partitionBy("run_id", "table_name").parquet(path)
+    staged = pages.sparkSession.read.schema(found.schema).parquet(path)
 
     leaf_rows = staged.select("run_id", "table_name", F.explode("leaves").alias("l")).select(
         "run_id", "table_name", F.col("l.path").alias("path"), F.col("l.value").alias("value"))
-    paths: dict = {}
+    columns: dict = {}
     for r in infer_column_types(leaf_rows, ["run_id", "table_name"]).collect():
-        paths.setdefault((r["run_id"], r["table_name"]), []).append((r["path"], r["spark_type"]))
+        columns.setdefault((r["run_id"], r["table_name"]), []).append((r["path"], r["spark_type"]))
     tables: dict = {}
     rows: dict = {}
     for r in staged.groupBy("run_id", "slug", "table_name").count().collect():
         tables.setdefault(r["run_id"], []).append((r["slug"], r["table_name"]))
         rows[(r["run_id"], r["table_name"])] = rows.get((r["run_id"], r["table_name"]), 0) + r["count"]
-    kept = kept_categories(run_listings).select(
-        "run_id", "category_pos", category_name(F.col("slug")).alias("name"))
+    kept = kept_categories(listings).select("run_id", "category_pos", category_name(F.col("slug")).alias("name"))
     empty: dict = {}
-    for r in kept.join(staged.select("run_id", "category_pos").distinct(), ["run_id", "category_pos"],
-                       "left_anti").collect():
+    for r in kept.join(staged.select("run_id", "category_pos").distinct(), ["run_id", "category_pos"], "left_anti").collect():
         empty.setdefault(r["run_id"], []).append(r["name"])
-    listed = {r["run_id"] for r in counted_listings(run_listings).select("run_id").collect()}
-    return StagedRuns(path, tables, paths, rows, empty, listed)
+    listed = {r["run_id"] for r in counted_listings(listings).select("run_id").collect()}
+    return StagedRuns(staged, tables, columns, rows, empty, listed)
 
 
-def _read_staged(spark: SparkSession, path: str) -> DataFrame:
-    """The staged records; a partition's run id is read as the type it was written with."""
-    return spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("bigint"))
+def _plan_run(staged: StagedRuns, feed: Feed, report: RunReport) -> dict[str, list[tuple[str, str, str]]]:
+    """Column plan of each table that a run loads; raises ``LoadError`` when names clash."""
+    names = _check_table_names(staged.tables.get(report.run_id, []))
+    plans = {t: column_plan(staged.columns.get((report.run_id, t), []), shorten=feed.code == "W") for t in names.values()}
+    report.tables = {table: slug for slug, table in names.items()}
+    for name in sorted(staged.empty.get(report.run_id, [])):
+        report.note(logging.INFO, f"category {name} has no records and is not loaded")
+    return plans
 
 
-def _write_run(spark, staged: StagedRuns, feed: Feed, run_id: int, warehouse: Warehouse,
-               parallel_loads: int) -> dict:
-    names = _check_table_names(staged.tables.get(run_id, []))
-    plans = {t: column_plan(staged.columns.get((run_id, t), []), shorten=feed.code == "W") for t in names.values()}
-    for name in sorted(staged.empty.get(run_id, [])):
-        log.info("category %s has no records and is not loaded", name)
-    source = _read_staged(spark, staged.path)
+def _write_tables(staged: StagedRuns, feed: Feed, last: dict, warehouse: Warehouse, parallel_loads: int) -> None:
+    """Replace every table in ``last`` by the records of the run named there."""
 
-    def write_table(slug: str) -> tuple[str, str]:
-        table = names[slug]
-        part = source.where((F.col("run_id") == run_id) & (F.col("table_name") == table))
-        flat = part.select(leaf_map().alias("m"), *LINEAGE)
-        cols = [F.col(c).alias(landed_name(c)) for c in LINEAGE] + [
-            typed_value(F.col("m")[path], spark_type).alias(name) for path, spark_type, name in plans[table]
-        ]
-        load_overwrite(flat.select(*cols), feed.namespace, table, warehouse.tables)
-        return slug, table
+    def write_table(table: str) -> None:
+        run_id, plan = last[table]
+        part = staged.records.where((F.col("run_id") == run_id) & (F.col("table_name") == table)).select(leaf_map().alias("fields"), *LINEAGE)
+        load_overwrite(part.select(
+            *[F.col(c).alias(landed_name(c)) for c in LINEAGE],
+            *[typed_value(F.col("fields")[path], spark_type).alias(name) for path, spark_type, name in plan],
+        ), feed.namespace, table, warehouse.tables)
 
     # Category tables are independent: their writes run as concurrent Spark jobs.
-    written = {}
-    if names:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel_loads, len(names)))) as pool:
-            for slug, table in pool.map(write_table, sorted(names)):
-                written[table] = slug
-                log.info("loaded %d rows of category %s into %s.%s",
-                         staged.rows.get((run_id, table), 0), slug, feed.namespace, table)
-    return written
-
-
-def _audited(spark, feed: Feed, run_id: int, warehouse: Warehouse, config: dict, clock, body) -> dict:
-    """Run ``body()`` between a Started row and a Completed or Error row."""
-    audit = read_run_log(spark, warehouse.audit_log)
-    audit_id = next_run_id(audit, [feed.namespace]).collect()[0]["next_run_id"]
-    append_run_log(spark, warehouse.audit_log,
-                   _audit_row(spark, feed.namespace, audit_id, STARTED, config, "", clock()))
-    summary = {"audit_run_id": audit_id, "feed": feed.code, "run_id": run_id, "tables": {}, "status": None}
-    with _Capture() as capture:
-        try:
-            tables = body()
-            summary["tables"] = tables or {}
-            summary["status"] = ERROR if tables is None else COMPLETED
-        except Exception as exc:
-            log.error("run failed: %s", exc)
-            append_run_log(spark, warehouse.audit_log,
-                           _audit_row(spark, feed.namespace, audit_id, ERROR, config, capture.text(), clock()))
-            raise
-        append_run_log(spark, warehouse.audit_log,
-                       _audit_row(spark, feed.namespace, audit_id, summary["status"], config, capture.text(), clock()))
-    return summary
+    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        list(pool.map(write_table, sorted(last)))
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def ingest_run(
-    spark: SparkSession,
-    pages: DataFrame,
-    listings: DataFrame,
-    feed_code: str,
-    run_id: int,
-    warehouse: Warehouse,
-    config: dict | None = None,
-    strict: bool = False,
-    clock=None,
-    parallel_loads: int = 8,
-) -> dict:
-    """Ingest one landed run; returns a summary with the audit id and tables."""
-    feed: Feed = FEEDS[feed_code]
-
-    def body():
-        run_pages = pages.where((F.col("feed") == feed.code) & (F.col("run_id") == run_id))
-        run_listings = listings.where((F.col("feed") == feed.code) & (F.col("run_id") == run_id))
-        if not counted_listings(run_listings).limit(1).collect():
-            log.error("run %s of feed %s has no accepted category listing; nothing loads", run_id, feed.code)
-            return None
-        if strict:
-            check = strict_page_check(run_listings, run_pages).collect()
-            if not check or not check[0]["ok"]:
-                raise LoadError(f"strict mode: run {run_id} of feed {feed.code} misses planned pages")
-        staged = stage_runs(spark, pages, listings, feed, [run_id], warehouse)
-        log.info("staged the counted records of run %s", run_id)
-        return _write_run(spark, staged, feed, run_id, warehouse, parallel_loads)
-
-    return _audited(spark, feed, run_id, warehouse, config or {}, clock or _now, body)
-
-
 def ingest_runs(
     spark: SparkSession,
     pages: DataFrame,
@@ -328,58 +245,69 @@ def ingest_runs(
     run_ids: list[int],
     warehouse: Warehouse,
     configs: dict | None = None,
+    strict: bool = False,
     clock=None,
     parallel_loads: int = 8,
-    after_run=None,
-) -> list[dict]:
-    """Backfill: ingest landed runs in the given order, parsing every body once.
-
-    All runs are parsed, quarantined and staged together, under the audit row of
-    the first one; then each run is loaded under its own audit rows, in order, so
-    later runs replace the tables of earlier ones.  A run that must not load ends
-    as ``Error`` and the next one follows.  ``after_run(summary)`` is called after
-    each run.
-    """
-    feed: Feed = FEEDS[feed_code]
-    staged: StagedRuns | None = None
-    summaries = []
-    for run_id in run_ids:
-        def body(run_id=run_id):
-            nonlocal staged
-            if staged is None:
-                staged = stage_runs(spark, pages, listings, feed, run_ids, warehouse)
-            if run_id not in staged.listed:
-                log.error("run %s of feed %s has no accepted category listing; nothing loads", run_id, feed.code)
-                return None
-            return _write_run(spark, staged, feed, run_id, warehouse, parallel_loads)
-
-        config = (configs or {}).get(run_id, {})
-        try:
-            summary = _audited(spark, feed, run_id, warehouse, config, clock or _now, body)
-        except LoadError as problem:
-            summary = {"feed": feed.code, "run_id": run_id, "tables": {}, "status": ERROR, "problem": str(problem)}
-        if after_run:
-            after_run(summary)
-        summaries.append(summary)
-    return summaries
-
-
-def loaded_rows(spark: SparkSession, warehouse: Warehouse, feed_code: str, tables: dict[str, str],
-                columns: dict[str, str]) -> DataFrame:
-    """Read back this run's tables as ``table_name`` + lineage + chosen product columns.
-
-    ``columns`` maps output names to stored column names (e.g. ``stockcode`` to
-    ``Stockcode``); a column missing from a table reads as null.
+) -> tuple[list[RunReport], DataFrame | None]:
+    """Ingest landed runs of a feed as if one came after the other, in the given order.
+
+    Later runs replace the tables of earlier ones, so only the last version of a table is
+    written.  A run that must not load ends as ``Error`` and touches no table; the others go
+    on.  Any other failure ends all runs that have not failed yet as ``Error`` and is raised.
+    With ``strict``, a run that misses a planned page must not load.
+
+    Returns a report for each run, and the records that the runs loaded (None without runs):
+    ``table_name``, where each was landed, and its ``leaves``.  They include those of tables
+    that a later run replaced.
     """
-    feed = FEEDS[feed_code]
-    out = None
-    for table in sorted(tables):
-        t = spark.read.parquet(table_location(warehouse.tables, feed.namespace, table))
-        present = {c.lower(): c for c in t.columns}
-        picked = [F.lit(table).alias("table_name"), *[F.col(landed_name(c)).alias(c) for c in LINEAGE]]
-        for alias, stored in columns.items():
-            src = present.get(stored.lower())
-            picked.append((F.col(f"`{src}`") if src else F.lit(None)).alias(alias))
-        part = t.select(*picked)
-        out = part if out is None else out.unionByName(part)
-    return out
+    if not run_ids:
+        return [], None
+    feed, clock = FEEDS[feed_code], clock or _now
+    first = next_run_id(read_run_log(spark, warehouse.audit_log), [feed.namespace]).first()["next_run_id"]
+    reports = [RunReport(first + k, feed.code, run_id, (configs or {}).get(run_id, {})) for k, run_id in enumerate(run_ids)]
+    _append_audit(spark, warehouse, feed.namespace, reports, clock())
+    try:
+        runs = spark.createDataFrame([(r,) for r in run_ids], "run_id bigint")
+        pages, listings = (t.where(F.col("feed") == feed.code).join(F.broadcast(runs), "run_id", "left_semi") for t in (pages, listings))
+        whole = {r["run_id"] for r in strict_page_check(listings, pages).where("ok").collect()} if strict else set(run_ids)
+        staged = stage_runs(pages, listings, feed, warehouse, warehouse.staging(feed.namespace, first))
+        last: dict = {}
+        for report in reports:
+            if report.run_id not in staged.listed:
+                report.fail(f"run {report.run_id} of feed {feed.code} has no accepted category listing; nothing loads")
+            elif report.run_id not in whole:
+                report.fail(f"strict mode: run {report.run_id} of feed {feed.code} misses planned pages")
+            else:
+                try:
+                    plans = _plan_run(staged, feed, report)
+                except LoadError as problem:
+                    report.fail(f"run failed: {problem}")
+                else:
+                    last |= {table: (report.run_id, plan) for table, plan in plans.items()}
+        _write_tables(staged, feed, last, warehouse, parallel_loads)
+    except Exception as problem:
+        for report in reports:
+            if report.status is None:
+                report.fail(f"run failed: {problem}")
+        _append_audit(spark, warehouse, feed.namespace, reports, clock())
+        raise
+    for report in reports:
+        for table, slug in sorted(report.tables.items()):
+            by = last[table][0]
+            end = "" if by == report.run_id else f", replaced by run {by}"
+            report.note(logging.INFO, f"loaded {staged.rows[report.run_id, table]} rows of category {slug} into {feed.namespace}.{table}{end}")
+        report.status = report.status or COMPLETED
+    _append_audit(spark, warehouse, feed.namespace, reports, clock())
+    loaded = spark.createDataFrame([(r.run_id,) for r in reports if r.tables], "run_id bigint")
+    return reports, staged.records.join(F.broadcast(loaded), "run_id", "left_semi")
+
+
+def ingest_run(
+    spark: SparkSession, pages: DataFrame, listings: DataFrame, feed_code: str, run_id: int, warehouse: Warehouse,
+    config: dict | None = None, strict: bool = False, clock=None, parallel_loads: int = 8,
+) -> RunReport:
+    """Ingest one landed run and return its report; a run that must not load raises ``LoadError``."""
+    (report,), _ = ingest_runs(spark, pages, listings, feed_code, [run_id], warehouse, {run_id: config or {}}, strict, clock, parallel_loads)
+    if report.problem:
+        raise LoadError(report.problem)
+    return report

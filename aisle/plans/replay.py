@@ -85,7 +85,7 @@ def write_current_state(pages: DataFrame, run_log: DataFrame, target: str) -> Da
     time order, in one pass: each (feed, slug) partition receives the records
     of the latest loaded run having any there; other partitions stay."""
     state = current_state(pages, run_log).select(*TARGET_COLUMNS)
-    load_per_category(state, target)
+    load_per_category(state.repartition("feed", "slug", "page"), target)
     return read_partitioned(pages.sparkSession, target, TARGET_SCHEMA)
 
 

@@ -176,7 +176,42 @@ def test_strict_run_with_a_missing_page_logs_error_and_raises(spark):
     log = sorted((r.run_id, r.run_status) for r in read_run_log(spark, wh.audit_log).collect())
     assert log == [(1, "Error"), (1, "Started")]
     done = ingest_run(spark, pages, lists, "W", 1, wh)
-    assert done["status"] == "Completed" and done["audit_run_id"] == 2 and done["tables"] == {"raw_BakeryProducts": "bakery"}
+    assert done.status == "Completed" and done.audit_run_id == 2 and done.tables == {"raw_BakeryProducts": "bakery"}
+
+
+def test_later_runs_replace_tables_and_refused_runs_touch_none(spark):
+    from aisle.plans.ingest import Warehouse, ingest_runs
+
+    def page(run, position, slug, *products):
+        return "W", run, position, slug, 1, 1, 200, json.dumps({"Bundles": [{"Products": list(products)}]})
+
+    listing = json.dumps({"ListTopLevelPiesCategories": {"Categories": [
+        {"NodeId": "1", "UrlFriendlyName": "a", "Description": "A"}, {"NodeId": "2", "UrlFriendlyName": "b", "Description": "B"}]}})
+    lists = spark.createDataFrame(
+        [(run, run, "W", 1, "u", T0, 200, listing, None) for run in (1, 2, 3)],
+        "listing_id bigint, run_id bigint, feed string, attempt int, request string, fetched_at timestamp, "
+        "status int, body string, error string")
+    pages = landed(spark, [
+        page(1, 0, "a", {"Stockcode": 1, "Old": 1}), page(1, 1, "b", {"Stockcode": 2}, {"Stockcode": 2}),
+        page(2, 0, "a", {"Stockcode": 3, "New": {"Field": "x"}}), page(2, 1, "b"),
+        page(3, 0, "a", {"Stockcode": 4, "a.b": 1, "a_b": 2}),  # two columns would be called "ab"
+        page(4, 0, "a", {"Stockcode": 5})])  # has no listing
+    wh = Warehouse(fresh())
+    reports, records = ingest_runs(spark, pages, lists, "W", [1, 2, 3, 4], wh)
+    assert [(r.audit_run_id, r.status, sorted(r.tables)) for r in reports] == [
+        (1, "Completed", ["raw_AProducts", "raw_BProducts"]), (2, "Completed", ["raw_AProducts"]), (3, "Error", []), (4, "Error", [])]
+    assert sorted((r.run_id, r.table_name) for r in records.collect()) == [
+        (1, "raw_AProducts"), (1, "raw_BProducts"), (1, "raw_BProducts"), (2, "raw_AProducts")]
+    a, b = (spark.read.parquet(f"{wh.tables}/shop_w/raw_{x}Products") for x in "AB")
+    assert [(r.Stockcode, r.NewField) for r in a.collect()] == [(3, "x")] and "Old" not in a.columns
+    assert [(r._run_id, r.Stockcode) for r in b.collect()] == [(1, 2), (1, 2)]
+    texts = {(r.run_id, r.run_status): r.run_log for r in read_run_log(spark, wh.audit_log).collect()}
+    assert len(texts) == 8 and all(text == "" for (_, status), text in texts.items() if status == "Started")
+    assert "category B has no records and is not loaded" in texts[2, "Completed"]
+    assert "replaced by run 2" in texts[1, "Completed"] and "clashes" in texts[3, "Error"] and "no accepted" in texts[4, "Error"]
+    again, _ = ingest_runs(spark, pages, lists, "W", [1], wh)
+    assert again[0].audit_run_id == 5 and [r.Stockcode for r in spark.read.parquet(f"{wh.tables}/shop_w/raw_AProducts").collect()] == [1]
+    assert ingest_runs(spark, pages, lists, "W", [], wh) == ([], None)
 
 
 def tables_folder(spark, pages, log=()):
