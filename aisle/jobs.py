@@ -504,11 +504,11 @@ def ingest_catalog_c(spark: SparkSession, root: str) -> DataFrame:
         J.string_at(fields["name"], "$").alias("name"), J.double_at(fields["pricing.now"], "$").alias("price_now"))
 
 
-def resume_stopped_run(spark: SparkSession, root: str) -> DataFrame:
+def resume_stopped_run(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Page requests still needed by every run that has no Completed row.
 
     Landed accepted pages are reused, not refetched; each resumed run gets a new
-    ``Started`` row in a copy of the run log in shared storage.
+    ``Started`` row in a copy of the run log, ``run_log`` in the folder ``work``.
     """
     from aisle.sinks.storage import work_folder
     from aisle.sinks.tables import append_run_log
@@ -516,7 +516,7 @@ def resume_stopped_run(spark: SparkSession, root: str) -> DataFrame:
     log = T.run_log(spark, root)
     runs = audit.unfinished_runs(log)
     needed = paging.pages_to_resume(_listings(spark, root), _pages(spark, root), runs)
-    path = f"{work_folder(spark, 'resume')}/run_log"
+    path = f"{work or work_folder(spark, 'resume')}/run_log"
     append_run_log(spark, path, audit.redact_run_config(log))
     restarted = log.join(
         runs.select(F.when(F.col("feed") == "W", "shop_w").otherwise("shop_c").alias("namespace"), "run_id"),

@@ -286,3 +286,40 @@ def test_quarantine_holds_the_rejected_responses(spark):
                            ("W", 1, 0, "a", 2, 1, 200, '{"Bundles": []} x')])
     rows = jobs.quarantine_rejected_responses(spark, tables_folder(spark, pages)).collect()
     assert sorted((r.page, r.reason, r.recovered) for r in rows) == [(1, "http", True), (2, "bad_body", False)]
+
+
+def test_manifests_name_the_categories_to_export(spark):
+    from aisle.plans.exports import export_by_manifest
+
+    def page(run, position, slug, number=1):
+        bundles = [{"Name": f"{slug}-{number}", "Products": None, "Extra": {"x": [1, None]}}, None, {"Products": []}]
+        return "W", run, position, slug, number, 1, 200, json.dumps({"Bundles": bundles})
+
+    pages = landed(spark, [page(1, 0, "bakery"), page(1, 0, "bakery", 2), page(1, 1, "specials"), page(1, 2, "Bakery"), page(2, 0, "bakery"), page(2, 3, "pet")])
+    entries = [json.dumps([{"url": f"/shop/browse/{slug}"} for slug in slugs]) for slugs in (["bakery", "specials", "bakery"], ["bakery", "gone"], ["pet"])]
+    manifests = spark.createDataFrame(
+        [(k, f"m{k}", text) for k, text in enumerate([*entries[:2], entries[2] + " not JSON", None])], "manifest_id bigint, path string, content string")
+    rows = export_by_manifest(manifests, pages, f"{fresh()}/all").collect()
+    want = [(run, slug, number, k) for run, slug, number in [(1, "bakery", 1), (1, "bakery", 2), (1, "specials", 1), (2, "bakery", 1)] for k in (0, 2)]
+    assert sorted((r.run_id, r.slug, r.page, r.bundle_pos) for r in rows) == want
+    assert {json.dumps(json.loads(r.bundle_json), sort_keys=True) for r in rows if r.slug == "specials"} == {
+        '{"Extra": {"x": [1, null]}, "Name": "specials-1", "Products": null}', '{"Products": []}'}
+    first = export_by_manifest(manifests, pages, f"{fresh()}/first", n=1).select("slug").distinct().collect()
+    assert [r.slug for r in first] == ["bakery"]
+
+
+def test_a_resumed_run_asks_for_missing_pages_and_starts_again(spark):
+    body = json.dumps({"TotalRecordCount": 70, "Bundles": []})
+    pages = landed(spark, [("W", 1, 0, "a", 1, 1, 200, body), ("W", 1, 0, "a", 3, 1, 200, body), ("W", 2, 0, "a", 1, 1, 200, body)])
+    later = T0 + dt.timedelta(hours=1)
+    root = tables_folder(spark, pages, [
+        (T0, "shop_w", 1, "Started", "{}", ""), (later, "shop_w", 1, "Error", "{}", "lost"),
+        (T0, "shop_w", 2, "Started", "{}", ""), (later, "shop_w", 2, "Completed", "{}", "")])
+    listing = json.dumps({"ListTopLevelPiesCategories": {"Categories": [{"UrlFriendlyName": "a"}, {"UrlFriendlyName": "b"}]}})
+    spark.createDataFrame([(run, run, "W", 1, "", T0, 200, listing, None) for run in (1, 2)], (
+        "listing_id bigint, run_id bigint, feed string, attempt int, request string, fetched_at timestamp, status int, body string, error string"
+    )).write.parquet(f"{root}/listing_responses.parquet")
+    work = fresh()
+    assert sorted(map(tuple, jobs.resume_stopped_run(spark, root, work).collect())) == [("W", 1, 0, "a", 2), ("W", 1, 1, "b", 1)]
+    log = read_run_log(spark, f"{work}/run_log").collect()
+    assert len(log) == 5 and sorted(r.run_timestamp > later for r in log if (r.run_id, r.run_status) == (1, "Started")) == [False, True]
