@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PLACE = ["category_pos", "page", "bundle_pos"]
+#: Neighbouring pages of one export that are written to one file.
+PAGES_IN_FILE = 256
 _BUNDLE = ',"bundle":'
 
 
@@ -28,8 +30,8 @@ def export_bundles(bundles: DataFrame, root: str) -> None:
         F.concat(F.substr(place, F.lit(1), F.length(place) - 1), F.lit(_BUNDLE), "bundle_json", F.lit("}")).alias("value"),
         *PLACE,
     )
-    # A page's bundles stay together; a large category is spread over its pages.
-    spread = lines.repartition("run_id", "export", "page").sortWithinPartitions("run_id", "export", *PLACE)
+    # Files grow with the data: a small export has one, and a large category is spread over its pages.
+    spread = lines.repartition("run_id", "export", F.floor(F.col("page") / PAGES_IN_FILE)).sortWithinPartitions("run_id", "export", *PLACE)
     (
         spread.select("run_id", "export", "value").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "export").text(root)

@@ -323,3 +323,23 @@ def test_a_resumed_run_asks_for_missing_pages_and_starts_again(spark):
     assert sorted(map(tuple, jobs.resume_stopped_run(spark, root, work).collect())) == [("W", 1, 0, "a", 2), ("W", 1, 1, "b", 1)]
     log = read_run_log(spark, f"{work}/run_log").collect()
     assert len(log) == 5 and sorted(r.run_timestamp > later for r in log if (r.run_id, r.run_status) == (1, "Started")) == [False, True]
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Keeps all shuffle partitions apart, as they are when they are large."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)
+
+
+def _many_pages(spark):
+    body = json.dumps({"Bundles": [{"Products": [{"Stockcode": 1, "Name": "a"}]}]})
+    return landed(spark, [("W", 1, 0, "bakery", page, 1, 200, body) for page in range(1, 41)])
+
+
+def test_an_export_of_few_pages_is_one_file(spark, small_partitions):
+    out = export_runs(_many_pages(spark), f"{fresh()}/export")
+    assert out.count() == 40 and len(out.inputFiles()) == 1
