@@ -332,3 +332,18 @@ def test_urls_use_the_configuration_a_run_started_with(spark):
     )).write.parquet(f"{folder}/listing_responses.parquet")
     got = {r.url for r in jobs.request_urls(spark, folder).collect()}
     assert got == {"https://a.test/bakery.json?slug=bakery", "https://a.test/bakery.json?page=1&slug=bakery", "https://a.test/bakery.json?page=2&slug=bakery"}
+
+
+def test_product_schema_counts_each_page_once_and_by_path_before_pages_are_compared(spark):
+    def body(*products):
+        return json.dumps({"Bundles": [{"Products": list(products)}, None]})
+
+    pages = landed(spark, [
+        ("W", 1, 0, "bakery", 1, 1, 200, body({"a": 1}, {"a": 2}, {"old": 1})),
+        ("W", 1, 0, "bakery", 1, 2, 200, body({"a": 1}, {"a": "x"}, None, {"b": {}})),
+        ("W", 1, 0, "bakery", 2, 1, 200, body({"a": 1})), ("W", 1, 0, "bakery", 2, 2, 200, body()),
+    ])
+    found = flatten.product_schema_by_category(pages.union(pages))
+    assert sorted((r.path, r.kinds, r.records_with_path) for r in found.collect()) == [("a", ["number", "string"], 2), ("b", ["object"], 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Window")[-1]
