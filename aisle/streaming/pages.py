@@ -17,15 +17,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aisle.functions import json as J
 from aisle.operators.listings import deny_filter
-from aisle.operators.responses import (
-    PAGE_KEY, counted_page_facts, counted_records, validated_responses, with_validation,
-)
+from aisle.operators.responses import PAGE_KEY, rejection_reason, validated_responses, with_validation
 from aisle.streaming.runs import stream_path
 
 PAGE_SCHEMA = T.StructType([
@@ -67,6 +65,18 @@ def _project(rec: Column):
     ]
 
 
+def _products() -> Column:
+    """Places and fields of the products in a validated response's ``records``."""
+    def found(records: Column, bundle_pos: Column) -> Column:
+        return F.transform(records, lambda rec, k: F.struct(
+            bundle_pos.alias("bundle_pos"), k.alias("record_pos"), (~J.is_null(rec)).alias("_has_record"), *_project(rec)))
+
+    bundles = F.transform("records", lambda bundle, k: found(J.array_at(bundle, "$.Products"), k))
+    bundled = F.flatten(F.filter(bundles, lambda products: products.isNotNull()))
+    records = F.when(F.col("feed") == "W", bundled).otherwise(found(F.col("records"), F.lit(None).cast("int")))
+    return F.filter(records, lambda p: p["_has_record"] & p["_is_product"])
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -79,14 +89,18 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def add_batch(batch: DataFrame, root: str) -> None:
     """Add one batch of landed responses to the page, record and quarantine tables."""
     write = f"write={uuid.uuid4().hex}"
-    # Validate (parse) each batch once; the three uses below share it.
-    batch = with_validation(batch).persist()
+    # Each batch is parsed once.  The uses below share what they need of it, which is small beside the bodies.
+    batch = with_validation(batch).select(
+        "response_id", *PAGE_KEY, "slug", "attempt", "fetched_at", "status", "accepted",
+        rejection_reason().alias("reason"), _products().alias("products"),
+    ).persist()
     try:
         validated_responses(batch).where(~F.col("accepted")).write.parquet(f"{root}/quarantine/{write}")
-        records = counted_records(batch, None, _project).where(F.col("_is_product") & deny_filter())
+        latest = Window.partitionBy(*PAGE_KEY).orderBy(F.desc("attempt"), F.desc("fetched_at"), F.desc("response_id"))
+        counted = batch.where("accepted").withColumn("place", F.row_number().over(latest)).where("place = 1")
+        records = counted.where(deny_filter()).select(*PAGE_KEY, "slug", F.inline("products"))
         records.select(*[c for c in RECORD_SCHEMA.names if c != "write"]).write.parquet(f"{root}/records/{write}")
-        facts = counted_page_facts(batch)
-        facts.select(*[c for c in PAGE_SCHEMA.names if c != "write"]).write.parquet(f"{root}/pages/{write}")
+        counted.select(*[c for c in PAGE_SCHEMA.names if c != "write"]).write.parquet(f"{root}/pages/{write}")
     finally:
         batch.unpersist()
 

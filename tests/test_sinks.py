@@ -343,3 +343,12 @@ def _many_pages(spark):
 def test_an_export_of_few_pages_is_one_file(spark, small_partitions):
     out = export_runs(_many_pages(spark), f"{fresh()}/export")
     assert out.count() == 40 and len(out.inputFiles()) == 1
+
+
+def test_a_batch_keeps_no_bodies_while_it_is_written(spark, monkeypatch):
+    rows, kept = landed(spark, [("W", 1, 0, "bakery", 1, 1, 200, _page(1, 2))]), []
+    persist = type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda df, *level: kept.append(df.schema.simpleString()) or persist(df, *level))
+    add_batch(rows, out := fresh())
+    assert product_table(spark, out).count() == 2
+    assert kept and not any("body" in schema or "variant" in schema for schema in kept)
