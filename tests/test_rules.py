@@ -334,6 +334,17 @@ def test_urls_use_the_configuration_a_run_started_with(spark):
     assert got == {"https://a.test/bakery.json?slug=bakery", "https://a.test/bakery.json?page=1&slug=bakery", "https://a.test/bakery.json?page=2&slug=bakery"}
 
 
+def test_leaves_are_found_by_any_path(spark):
+    rec = {"a.b": 1, "a": {"b": 2, "c": None}, "x`y": [1], "id": 5, "ID": "t", "NaN": "NaN"}
+    df = spark.createDataFrame([(json.dumps(rec),), ("{}",)], "j string").select(flatten.leaves(F.parse_json("j")).alias("leaves"))
+    paths = ["id", "a.c", "gone", "x`y", "ID", "a.b", "NaN"]
+    row, empty = df.select(flatten.leaf_struct(paths).alias("s")).select(*[F.to_json(f"s.f{k}") for k in range(len(paths))]).collect()
+    want = df.select(*[F.to_json(flatten.leaf_at(path)) for path in paths]).first()
+    assert tuple(row) == tuple(want) and row[:5] == ("5", "null", None, "[1]", '"t"')
+    assert set(empty) == {None}
+    assert df.select(flatten.leaf_struct([])).count() == 2
+
+
 def test_product_schema_counts_each_page_once_and_by_path_before_pages_are_compared(spark):
     def body(*products):
         return json.dumps({"Bundles": [{"Products": list(products)}, None]})

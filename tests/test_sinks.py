@@ -345,6 +345,11 @@ def test_an_export_of_few_pages_is_one_file(spark, small_partitions):
     assert out.count() == 40 and len(out.inputFiles()) == 1
 
 
+def test_a_table_of_few_pages_is_one_file(spark, small_partitions):
+    out = load_category_tables(_many_pages(spark), f"{fresh()}/tables")
+    assert out.count() == 40 and len(out.inputFiles()) == 1
+
+
 def test_a_batch_keeps_no_bodies_while_it_is_written(spark, monkeypatch):
     rows, kept = landed(spark, [("W", 1, 0, "bakery", 1, 1, 200, _page(1, 2))]), []
     persist = type(rows).persist
