@@ -32,7 +32,7 @@ from aisle.feeds import FEEDS, Feed
 from aisle.functions import json as J
 from aisle.functions.names import category_name, shorten_name, table_name
 from aisle.operators.audit import COMPLETED, ERROR, STARTED, next_run_id, redact_run_config
-from aisle.operators.flatten import infer_column_types, leaf_map, leaves
+from aisle.operators.flatten import infer_column_types, leaf_struct, leaves
 from aisle.operators.listings import counted_listings, deny_filter, kept_categories
 from aisle.operators.paging import strict_page_check
 from aisle.operators.responses import counted_records, rejected_responses
@@ -222,10 +222,10 @@ def _write_tables(staged: StagedRuns, feed: Feed, last: dict, warehouse: Warehou
 
     def write_table(table: str) -> None:
         run_id, plan = last[table]
-        part = staged.records.where((F.col("run_id") == run_id) & (F.col("table_name") == table)).select(leaf_map().alias("fields"), *LINEAGE)
+        part = staged.records.where((F.col("run_id") == run_id) & (F.col("table_name") == table)).select(leaf_struct([path for path, _, _ in plan]).alias("fields"), *LINEAGE)
         load_overwrite(part.select(
             *[F.col(c).alias(landed_name(c)) for c in LINEAGE],
-            *[typed_value(F.col("fields")[path], spark_type).alias(name) for path, spark_type, name in plan],
+            *[typed_value(F.col(f"fields.f{k}"), spark_type).alias(name) for k, (_, spark_type, name) in enumerate(plan)],
         ), feed.namespace, table, warehouse.tables)
 
     # Category tables are independent: their writes run as concurrent Spark jobs.
